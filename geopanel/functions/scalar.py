@@ -61,7 +61,7 @@ def normalize_metro(msa: Column) -> Column:
     ``"Alpha, XY, XY"``. A null name, or nothing but spaces after the comma, gives null.
     """
     s = F.regexp_replace(msa, "-", " ")
-    tokens = F.split(F.regexp_replace(s, r"^\s+", ""), r"\s+")
+    tokens = F.split(strip_all(s), r"\s+")
     head = F.array_join(F.slice(tokens, 1, 2), " ")
     after_comma = F.regexp_replace(F.split_part(s, F.lit(","), F.lit(2)), r"^\s+", "")
     state = F.regexp_extract(after_comma, r"^(\S+)", 1)

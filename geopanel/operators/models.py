@@ -84,7 +84,7 @@ class BoostParams:
             featuresCol=features, labelCol=label, predictionCol="prediction", lossType="squared",
             maxIter=self.n_trees, maxDepth=self.depth, stepSize=self.rate / 2.0, subsamplingRate=1.0,
             featureSubsetStrategy="all", maxBins=self.max_bins, minInstancesPerNode=1, seed=self.seed,
-            cacheNodeIds=True, checkpointInterval=10,
+            cacheNodeIds=False, checkpointInterval=10,
         )
 
 

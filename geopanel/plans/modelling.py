@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field, replace
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from geopanel.operators.clean import NOTEBOOK_TARGET_TERMS, SCRIPT_TARGET_TERMS,
 from geopanel.operators.metrics import regression_scores
 from geopanel.operators.models import (
     BoostParams,
-    assemble,
     first_tree_nodes,
     fit_per_target,
     importances_rows,
@@ -91,16 +91,18 @@ class OutcomeRun:
         def build() -> DataFrame:
             split = self.split_rows().checkpoint(eager=True)
             sx, sy = self._scales(split)
-            xs = S.scale_by(self.features, sx)
+            xs = [c(n).cast("double") / F.lit(sx[n]) for n in self.features]
             if self.spec.feature_noise > 0:
                 xs = [
                     F.when(~F.col("is_test"), S.jitter(x, self.spec.feature_noise, self.spec.noise_seed, f"x:{n}", P.KEYS))
-                    .otherwise(x).alias(n)
+                    .otherwise(x)
                     for n, x in zip(self.features, xs)
                 ]
             ys = [(c(t).cast("double") / F.lit(sy[t])).alias(self.labels[t]) for t in self.targets]
-            scaled = split.select(*P.KEYS, "is_test", *xs, *ys)
-            vec = assemble(scaled, self.features, "features", keep=[*P.KEYS, "is_test", *self.labels.values()])
+            aliases = [f"f{i}" for i in range(len(self.features))]
+            scaled = split.select(*P.KEYS, "is_test", *[x.alias(a) for x, a in zip(xs, aliases)], *ys)
+            vec = VectorAssembler(inputCols=aliases, outputCol="features", handleInvalid="error").transform(scaled)
+            vec = vec.select(*P.KEYS, "is_test", "features", *self.labels.values())
             n = split.count()
             width = len(self.features) + len(self.targets)
             parts = max(1, min(4096, math.ceil(n * max(1, width // 100) / ROWS_PER_PARTITION)))
@@ -126,7 +128,7 @@ class OutcomeRun:
         def build():
             train = self.design().where(~F.col("is_test"))
             sc = self.run.spark.sparkContext
-            par = max(1, min(MAX_CONCURRENT_FITS, sc.defaultParallelism, len(targets)))
+            par = max(1, min(MAX_CONCURRENT_FITS, 2 * sc.defaultParallelism, len(targets)))
             return fit_per_target(train, [self.labels[t] for t in targets], self.spec.params, par)
 
         return self.run.memo(("models", self.spec, tuple(targets)), build)

@@ -191,7 +191,8 @@ def release_panel(
         "industry_sector",
         *[nan_to_null(F.col(release_table_column(m)).cast("double")).alias(m) for m in measures],
     )
-    rows = _snap(drop_null_rows(rows), snap)
+    # The sector is encoded before rows drop, so a report without a sector still counts its amounts.
+    rows = _snap(drop_null_rows(rows, ["year", "lat", "lon", *measures]), snap)
     return rows.groupBy(*KEYS).agg(
         *[F.sum(c(m)).alias(m) for m in measures],
         *[F.count_if(F.col("industry_sector") == F.lit(v)).cast("double").alias(f"sector_{v}") for v in sectors],
