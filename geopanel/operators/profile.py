@@ -16,17 +16,23 @@ from geopanel.functions.names import c
 N_BINS = 10
 
 
-def long_form(wide: DataFrame, names: Sequence[str], name_col: str, value_col: str, aliases: Sequence[str]) -> DataFrame:
-    """One-row frame with columns ``aliases`` (one per name) into ``(name_col, value_col)`` rows."""
-    pairs = [x for n, a in zip(names, aliases) for x in (F.lit(n), F.col(a))]
-    return wide.select(F.stack(F.lit(len(names)), *pairs).alias(name_col, value_col))
+def _pairs(df: DataFrame, cols: Sequence[str], *carry: Column) -> DataFrame:
+    """``(__k, __x)`` per row and column (column index, value as double), plus ``carry`` columns.
+
+    Profiling a few hundred columns this way plans a handful of aggregates over one long table
+    instead of one wide aggregate with an expression per column and statistic.
+    """
+    return df.select(*carry, F.posexplode(F.array(*[c(n).cast("double") for n in cols])).alias("__k", "__x"))
+
+
+def _named(cols: Sequence[str]) -> Column:
+    return F.element_at(F.array(*[F.lit(n) for n in cols]), F.col("__k") + 1)
 
 
 def column_variance(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sample variance (divisor n - 1) of each column over its non-null values, null below two."""
-    aliases = [f"v{i}" for i in range(len(cols))]
-    wide = df.agg(*[F.var_samp(c(n).cast("double")).alias(a) for n, a in zip(cols, aliases)])
-    return long_form(wide, cols, "column", "variance", aliases)
+    stats = _pairs(df, cols).groupBy("__k").agg(F.var_samp("__x").alias("variance"))
+    return stats.select(_named(cols).alias("column"), "variance")
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -37,15 +43,13 @@ def pearson(x: Column, y: Column) -> Column:
 
 def target_correlation(df: DataFrame, cols: Sequence[str], target: str) -> DataFrame:
     """Pearson r of each column with ``target``; the target itself gets exactly 1 when it varies."""
-    aliases = [f"r{i}" for i in range(len(cols))]
-    y = c(target).cast("double")
-    exprs = []
-    for n, a in zip(cols, aliases):
-        if n == target:
-            exprs.append(F.when(F.var_samp(y) > 0, F.lit(1.0)).alias(a))
-        else:
-            exprs.append(pearson(c(n).cast("double"), y).alias(a))
-    return long_form(df.agg(*exprs), cols, "column", "r", aliases)
+    pairs = _pairs(df, cols, c(target).cast("double").alias("__y"))
+    stats = pairs.groupBy("__k").agg(
+        pearson(F.col("__x"), F.col("__y")).alias("r"), F.var_samp("__y").alias("__vy")
+    )
+    name = _named(cols)
+    r = F.when(name == F.lit(target), F.when(F.col("__vy") > 0, F.lit(1.0))).otherwise(F.col("r"))
+    return stats.select(name.alias("column"), r.alias("r"))
 
 
 def top_by(df: DataFrame, value: str, n: int, descending: bool, name_col: str = "column") -> DataFrame:

@@ -1,7 +1,10 @@
 """Moving averages over each series of a panel (one series per cell, in year order).
 
-Every output column is a window aggregate over the frame from the start of the series to the
-current row; all of them share one partitioning, so the whole feature block costs one shuffle.
+The value columns are turned into ``(column index, value)`` pairs per row, so every moving average
+of every column is the same few window aggregates over series keyed by (cell, column). The frame
+runs from the start of the series to the current row. The data is hash-partitioned by the series
+key once; that partitioning also serves the per-column windows and the regrouping into wide rows,
+so the whole feature block costs a single shuffle however many columns it has.
 """
 
 from __future__ import annotations
@@ -12,55 +15,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geopanel.functions.names import c
+from geopanel.functions.names import c, quote
 
-_POS = "__pos"
 # exp(700) is close to the largest double; weights are powers of (1 + i) / i along the series.
 _MAX_LOG_WEIGHT = 700.0
 
 
-def _frame(by: Sequence[str], order: str):
-    return (
-        Window.partitionBy(*[c(b) for b in by])
-        .orderBy(c(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-
-
 def ema_ratio(i: float) -> float:
     """Decay ``r = i / (1 + i)``: centre of mass ``i`` (alpha = 1 / (1 + i))."""
     return i / (1.0 + i)
 
 
-def _growth_guard(i: float) -> Column:
-    """Fail instead of overflowing when a series is too long for the closed form."""
-    limit = int(_MAX_LOG_WEIGHT / math.log((1.0 + i) / i))
-    return F.when(
-        F.col(_POS) > limit,
-        F.raise_error(F.lit(f"series longer than {limit} rows for ema{i:g}")),
-    )
+def max_closed_form_length(i: float) -> int:
+    """Longest series whose EMA weights stay finite in double precision."""
+    return int(_MAX_LOG_WEIGHT / math.log((1.0 + i) / i)) + 1
 
 
-def ema(x: Column, i: float, frame, weight_sum: Column | None = None) -> Column:
+def ema(x: Column, pos: Column, i: float, frame) -> Column:
     """Exponentially weighted mean of ``x`` over ``frame`` with adjusted weights.
 
     ``y_t = sum_j r^(t-j) x_j / sum_j r^(t-j)`` over rows ``j <= t`` where ``x`` is non-null, with
-    ``r = i/(1+i)`` and ``t``, ``j`` row positions. Multiplying numerator and denominator by
-    ``r^-t`` turns both into running sums of ``x_j * g^j`` with ``g = 1/r``. A null row still ages
-    earlier rows; the result is null while no value has been seen. ``i = 0`` is the identity.
+    ``r = i/(1+i)`` and ``t``, ``j`` row positions (``pos``, from 0). Multiplying numerator and
+    denominator by ``r^-t`` turns both into running sums of ``x_j * g^j`` with ``g = 1/r``. A null
+    row still ages earlier rows; the result is null while no value has been seen. A series longer
+    than :func:`max_closed_form_length` fails rather than overflow. ``i = 0`` is the identity.
     """
     if i == 0:
         return x.cast("double")
     g = (1.0 + i) / i
-    u = F.pow(F.lit(g), F.col(_POS))
-    num = F.sum(x.cast("double") * u).over(frame)
-    den = weight_sum if weight_sum is not None else F.sum(F.when(x.isNotNull(), u)).over(frame)
-    return num / den
+    limit = max_closed_form_length(i)
+    u = F.when(pos < limit, F.pow(F.lit(g), pos)).otherwise(
+        F.raise_error(F.lit(f"series longer than {limit} rows for ema{i:g}")).cast("double")
+    )
+    return F.sum(x * u).over(frame) / F.sum(F.when(x.isNotNull(), u)).over(frame)
 
 
 def expanding_mean(x: Column, i: int, frame) -> Column:
     """Mean of all values so far; null until at least ``i`` values have been seen."""
-    return F.when(F.count(x).over(frame) >= i, F.avg(x.cast("double")).over(frame))
+    return F.when(F.count(x).over(frame) >= i, F.avg(x).over(frame))
 
 
 def moving_features(
@@ -70,29 +62,37 @@ def moving_features(
     order: str = "year",
     lags: Sequence[float] = (1, 2, 3),
     use_ema: bool = True,
-    complete: bool = False,
 ) -> DataFrame:
     """Append ``ema<i>_<col>`` (or ``sma<i>_<col>``) for every value column and every lag.
 
-    Base columns come first, then one block per lag. ``(by, order)`` must be unique. With
-    ``complete=True`` the caller guarantees the value columns hold no null, and each lag shares
-    one weight sum across all columns instead of one per column.
+    Base columns come first, then one block per lag. ``(by, order)`` must be unique. Value columns
+    are averaged as doubles.
     """
-    pos_window = Window.partitionBy(*[c(b) for b in by]).orderBy(c(order))
-    staged = df.withColumn(_POS, F.row_number().over(pos_window) - 1)
-    frame = _frame(by, order)
-    out: list[Column] = [c(n) for n in df.columns]
-    for i in lags:
-        label = f"{i:g}"
-        if use_ema:
-            shared = None
-            if complete and i != 0:
-                shared = F.sum(F.pow(F.lit((1.0 + i) / i), F.col(_POS))).over(frame)
-            out += [ema(c(n), i, frame, shared).alias(f"ema{label}_{n}") for n in value_cols]
-        else:
-            out += [expanding_mean(c(n), int(i), frame).alias(f"sma{label}_{n}") for n in value_cols]
+    by, value_cols = list(by), list(value_cols)
+    keys = by + [order]
+    extra = [n for n in df.columns if n not in keys and n not in value_cols]
+    pairs = df.repartition(*[c(b) for b in by]).select(
+        *[c(k) for k in keys], *[c(n) for n in extra],
+        F.posexplode(F.array(*[c(n).cast("double") for n in value_cols])).alias("__k", "__x"),
+    )
+    series = Window.partitionBy(*[c(b) for b in by], F.col("__k")).orderBy(c(order))
+    frame = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pos = F.row_number().over(series) - 1
+    x = F.col("__x")
+    staged = pairs.withColumn("__pos", pos)
     if use_ema:
-        guards = [_growth_guard(i) for i in lags if i != 0]
-        if guards:
-            staged = staged.withColumn(_POS, F.coalesce(*guards, F.col(_POS)))
-    return staged.select(*out)
+        outs = [ema(x, F.col("__pos"), i, frame).alias(f"__m{j}") for j, i in enumerate(lags)]
+    else:
+        outs = [expanding_mean(x, int(i), frame).alias(f"__m{j}") for j, i in enumerate(lags)]
+    smoothed = staged.select(*[c(k) for k in keys], *[c(n) for n in extra], "__k", "__x", *outs)
+    fields = ["__k", "__x"] + [f"__m{j}" for j in range(len(lags))]
+    rows = smoothed.groupBy(*[c(k) for k in keys]).agg(
+        *[F.first(c(n)).alias(n) for n in extra],
+        F.sort_array(F.collect_list(F.struct(*fields))).alias("__a"),
+    )
+    kind = "ema" if use_ema else "sma"
+    base = {n: quote(n) for n in keys + extra}
+    exprs = [base[n] if n in base else f"__a[{value_cols.index(n)}].__x AS {quote(n)}" for n in df.columns]
+    for j, i in enumerate(lags):
+        exprs += [f"__a[{k}].__m{j} AS {quote(f'{kind}{i:g}_{n}')}" for k, n in enumerate(value_cols)]
+    return rows.selectExpr(*exprs)

@@ -83,15 +83,10 @@ class StudyRun:
         return [n for n in self.panel().columns if n not in P.KEYS]
 
     def ema_features(self) -> DataFrame:
-        """Panel plus ema1/ema2/ema3 of every measure per cell in year order, checkpointed.
-
-        The panel holds no null, so its rows are complete and each lag shares one weight sum.
-        """
+        """Panel plus ema1/ema2/ema3 of every measure per cell in year order, checkpointed."""
         return self.memo(
             "ema_features",
-            lambda: moving_features(
-                self.panel(), self.value_columns(), lags=EMA_LAGS, complete=True
-            ).checkpoint(eager=True),
+            lambda: moving_features(self.panel(), self.value_columns(), lags=EMA_LAGS).checkpoint(eager=True),
         )
 
 
