@@ -76,18 +76,17 @@ def scan_tsv(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv(spark, path, sep="\t")
 
 
-def scan_gazetteer(spark: SparkSession, path: str) -> DataFrame:
+def scan_gazetteer(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read a gazetteer as ``(query, lat, lon)``.
 
-    Accepts either one JSON object mapping place to ``[lat, lon]`` (the cache format) or a table
-    written by :func:`sink_gazetteer` (Parquet with ``query, lat, lon``).
+    ``fmt='json'`` reads one JSON object mapping place to ``[lat, lon]`` (the cache format);
+    ``fmt='parquet'`` reads a table written by :func:`sink_gazetteer`. By default a path ending in
+    ``.json`` is JSON and anything else Parquet.
     """
-    try:
+    fmt = fmt or ("json" if path.rstrip("/").lower().endswith(".json") else "parquet")
+    if fmt == "parquet":
         table = spark.read.parquet(path)
-        if {"query", "lat", "lon"} <= set(table.columns):
-            return table.select("query", F.col("lat").cast("double"), F.col("lon").cast("double"))
-    except AnalysisException:
-        pass
+        return table.select("query", F.col("lat").cast("double"), F.col("lon").cast("double"))
     text = spark.read.text(path, wholetext=True)
     entries = text.select(
         F.explode(F.from_json("value", "map<string,array<double>>")).alias("query", "coords")
