@@ -38,12 +38,20 @@ class StudyRun:
                 self._memo[key] = build()
             return self._memo[key]
 
-    # discovered schema --------------------------------------------------------
+    # one-scan summaries of the large feeds and the schema discovered from them ------------
+    def air_summary(self) -> DataFrame:
+        return self.memo("air_summary", lambda: P.air_summary(self.tables.air).checkpoint(eager=True))
+
+    def release_summary(self, snap: str = "trunc") -> DataFrame:
+        return self.memo(
+            ("release_summary", snap), lambda: P.release_summary(self.tables.releases, snap).checkpoint(eager=True)
+        )
+
     def pollutants(self) -> list[str]:
-        return self.memo("pollutants", lambda: P.air_categories(self.tables.air))
+        return self.memo("pollutants", lambda: P.air_schema(self.air_summary()))
 
     def release_schema(self) -> tuple[list[str], list[str]]:
-        return self.memo("release_schema", lambda: P.release_categories(self.tables.releases))
+        return self.memo("release_schema", lambda: P.release_schema(self.release_summary()))
 
     def sites(self) -> list[str]:
         return self.memo("sites", lambda: P.incidence_sites(self.tables.incidence))
@@ -57,11 +65,13 @@ class StudyRun:
 
     # grids -------------------------------------------------------------------
     def air_grid(self) -> DataFrame:
-        return P.air_quality_panel(self.tables.air, self.lookup(), self.pollutants())
+        return P.air_quality_panel(self.tables.air, self.lookup(), self.pollutants(), summary=self.air_summary())
 
     def release_grid(self, snap: str = "trunc") -> DataFrame:
         sectors, measures = self.release_schema()
-        return P.release_panel(self.tables.releases, sectors, measures, snap=snap)
+        return P.release_panel(
+            self.tables.releases, sectors, measures, snap=snap, summary=self.release_summary(snap)
+        )
 
     def incidence_grid(self) -> DataFrame:
         return P.incidence_panel(self.tables.incidence, self.overrides(), self.lookup(), self.sites())

@@ -110,44 +110,72 @@ def _cell_agg(df: DataFrame, keys: Sequence[str], cols: Sequence[str], how: str)
 
 
 # ---------------------------------------------------------------- air quality
+#
+# The raw air feed is read once into a summary keyed by (year, state_name, county_name,
+# defining_parameter) holding row counts, index sums and null counts. Pollutant discovery, the
+# null-column check and the county means all run on that summary, which is as small as the number
+# of counties x years x pollutants however many daily rows the feed holds.
+
+
+def air_summary(air: DataFrame) -> DataFrame:
+    """Per (year, state_name, county_name, defining_parameter): rows, index sum and null counts."""
+    return air.groupBy(
+        extract_year(F.col("date")).alias("year"), "state_name", "county_name", "defining_parameter"
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("aqi").alias("n_aqi"),
+        F.sum(F.col("aqi").cast("double")).alias("aqi_sum"),
+        F.count_if(F.col("date").isNull()).alias("null_date"),
+    )
 
 
-def air_categories(air: DataFrame) -> list[str]:
+def air_schema(summary: DataFrame) -> list[str]:
     """Pollutants that become ``defining_*`` columns; checks the loader's columns hold no null."""
-    values, _, nulls = discover_categories(air, "defining_parameter", AIR_REQUIRED)
-    _require(nulls, "air_daily")
-    return values
+    row = summary.agg(
+        F.sort_array(F.collect_set("defining_parameter")).alias("values"),
+        F.sum(F.when(F.col("state_name").isNull(), F.col("n")).otherwise(0)).alias("state_name"),
+        F.sum(F.when(F.col("county_name").isNull(), F.col("n")).otherwise(0)).alias("county_name"),
+        F.sum("null_date").alias("date"),
+        F.sum(F.col("n") - F.col("n_aqi")).alias("aqi"),
+        F.sum(F.when(F.col("defining_parameter").isNull(), F.col("n")).otherwise(0)).alias("defining_parameter"),
+    ).first()
+    _require({n: int(row[n] or 0) for n in AIR_REQUIRED}, "air_daily")
+    return list(row["values"])
 
 
-def air_county_means(air: DataFrame, pollutants: Sequence[str]) -> DataFrame:
+def air_categories(air: DataFrame) -> list[str]:
+    return air_schema(air_summary(air))
+
+
+def air_county_means(summary: DataFrame, pollutants: Sequence[str]) -> DataFrame:
     """Per (year, state_name, county_name): mean daily index and each pollutant's share of days.
 
     Repeated rows and late revisions count as rows, like every other row of the feed.
     """
-    rows = drop_null_rows(
-        air.select(
-            "state_name", "county_name", extract_year(F.col("date")).alias("year"),
-            F.col("aqi").cast("double").alias("aqi"), "defining_parameter",
-        ),
-        ["state_name", "county_name", "year", "aqi"],
-    )
-    return rows.groupBy("year", "state_name", "county_name").agg(
-        F.avg("aqi").alias("aqi"),
-        *[F.avg(F.col("defining_parameter").eqNullSafe(F.lit(v)).cast("double")).alias(f"defining_{v}")
-          for v in pollutants],
+    complete = summary.where(
+        F.col("year").isNotNull() & F.col("state_name").isNotNull() & F.col("county_name").isNotNull()
     )
+    days = F.sum("n_aqi")
+    return complete.groupBy("year", "state_name", "county_name").agg(
+        (F.sum("aqi_sum") / days).alias("aqi"),
+        *[(F.sum(F.when(F.col("defining_parameter") == F.lit(v), F.col("n_aqi")).otherwise(0)) / days)
+          .cast("double").alias(f"defining_{v}") for v in pollutants],
+    ).where(F.col("aqi").isNotNull())
 
 
 def air_quality_panel(
-    air: DataFrame, lookup: DataFrame, pollutants: Sequence[str] | None = None, cell_agg: str = "sum"
+    air: DataFrame, lookup: DataFrame, pollutants: Sequence[str] | None = None, cell_agg: str = "sum",
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Daily county index -> per cell-year: summed county means of the index and pollutant shares.
 
     Counties resolve through ``lookup`` by ``"<state_name>, <county_name>"`` exactly as spelled;
-    unresolved counties drop. Coordinates round half to even.
+    unresolved counties drop. Coordinates round half to even. Pass a materialised ``summary``
+    (:func:`air_summary`) to share one scan of the feed between discovery and the grid.
     """
-    pollutants = list(pollutants) if pollutants is not None else air_categories(air)
-    means = air_county_means(air, pollutants)
+    summary = summary if summary is not None else air_summary(air)
+    pollutants = list(pollutants) if pollutants is not None else air_schema(summary)
+    means = air_county_means(summary, pollutants)
     located = geocode_lookup(
         means.withColumn("__key", place_key(F.col("state_name"), F.col("county_name"))), "__key", lookup
     )
@@ -157,15 +185,45 @@ def air_quality_panel(
 
 
 # ---------------------------------------------------------------- releases
+#
+# Likewise the release feed is read once into a summary per (year, cell, sector) with measure sums
+# and null counts; the sector list, the null-column check and the grid come from that summary.
 
 
-def release_categories(releases: DataFrame) -> tuple[list[str], list[str]]:
+def release_summary(releases: DataFrame, snap: str = "trunc") -> DataFrame:
+    """Per (year, lat, lon, industry_sector) after snapping: rows, measure sums and null counts."""
+    rows = releases.select(
+        F.col("year").cast("int").alias("year"),
+        nan_to_null(F.col("latitude").cast("double")).alias("lat"),
+        nan_to_null(F.col("longitude").cast("double")).alias("lon"),
+        "industry_sector",
+        *[nan_to_null(F.col(release_table_column(m)).cast("double")).alias(m) for m in RELEASE_MEASURES],
+    )
+    return _snap(rows, snap).groupBy("year", "lat", "lon", "industry_sector").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(c(m)).alias(m) for m in RELEASE_MEASURES],
+        *[F.count_if(c(m).isNull()).alias(f"null_{m}") for m in RELEASE_MEASURES],
+    )
+
+
+def release_schema(summary: DataFrame) -> tuple[list[str], list[str]]:
     """Industry sectors, and the panel names of measures the loader keeps (those with no null)."""
-    check = RELEASE_REQUIRED + [release_table_column(m) for m in RELEASE_MEASURES]
-    values, _, nulls = discover_categories(releases, "industry_sector", check)
-    _require({k: v for k, v in nulls.items() if k in RELEASE_REQUIRED}, "release_reports")
-    kept = [m for m in RELEASE_MEASURES if nulls[release_table_column(m)] == 0]
-    return values, kept
+    key_nulls = {
+        "year": F.col("year").isNull(), "latitude": F.col("lat").isNull(),
+        "longitude": F.col("lon").isNull(), "industry_sector": F.col("industry_sector").isNull(),
+    }
+    row = summary.agg(
+        F.sort_array(F.collect_set("industry_sector")).alias("values"),
+        *[F.sum(F.when(cond, F.col("n")).otherwise(0)).alias(k) for k, cond in key_nulls.items()],
+        *[F.sum(f"null_{m}").alias(f"null_{m}") for m in RELEASE_MEASURES],
+    ).first()
+    _require({k: int(row[k] or 0) for k in RELEASE_REQUIRED}, "release_reports")
+    kept = [m for m in RELEASE_MEASURES if int(row[f"null_{m}"] or 0) == 0]
+    return list(row["values"]), kept
+
+
+def release_categories(releases: DataFrame) -> tuple[list[str], list[str]]:
+    return release_schema(release_summary(releases))
 
 
 def release_panel(
@@ -173,29 +231,25 @@ def release_panel(
     sectors: Sequence[str] | None = None,
     measures: Sequence[str] | None = None,
     snap: str = "trunc",
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Facility reports -> per cell-year: summed release measures and report counts per sector.
 
     Coordinates are truncated toward zero (``snap='round'`` rounds half to even instead). A
-    measure holding any null is left out, as the study's loader drops such columns.
+    measure holding any null is left out, as the study's loader drops such columns; a report
+    without a sector still adds its amounts. Pass a materialised ``summary``
+    (:func:`release_summary`) to share one scan of the feed between discovery and the grid.
     """
+    summary = summary if summary is not None else release_summary(releases, snap)
     if sectors is None or measures is None:
-        found_sectors, found_measures = release_categories(releases)
+        found_sectors, found_measures = release_schema(summary)
         sectors = found_sectors if sectors is None else sectors
         measures = found_measures if measures is None else measures
-    sectors, measures = list(sectors), list(measures)
-    rows = releases.select(
-        F.col("year").cast("int").alias("year"),
-        nan_to_null(F.col("latitude").cast("double")).alias("lat"),
-        nan_to_null(F.col("longitude").cast("double")).alias("lon"),
-        "industry_sector",
-        *[nan_to_null(F.col(release_table_column(m)).cast("double")).alias(m) for m in measures],
-    )
-    # The sector is encoded before rows drop, so a report without a sector still counts its amounts.
-    rows = _snap(drop_null_rows(rows, ["year", "lat", "lon", *measures]), snap)
-    return rows.groupBy(*KEYS).agg(
+    located = summary.where(F.col("year").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return located.groupBy(*KEYS).agg(
         *[F.sum(c(m)).alias(m) for m in measures],
-        *[F.count_if(F.col("industry_sector") == F.lit(v)).cast("double").alias(f"sector_{v}") for v in sectors],
+        *[F.sum(F.when(F.col("industry_sector") == F.lit(v), F.col("n")).otherwise(0)).cast("double")
+          .alias(f"sector_{v}") for v in sectors],
     )
 
 
