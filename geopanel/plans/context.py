@@ -1,9 +1,11 @@
 """One study run: the feed tables of a root folder and the intermediate tables shared by its jobs.
 
 Category lists are discovered once per run, and the merged panel and its moving-average features
-are checkpointed to the session's shared work folder the first time a job needs them. Later jobs
-of the same session start from those files instead of re-reading the raw feeds, and a lost
-executor recomputes from the checkpoint rather than from the raw feeds.
+are written as Parquet tables to the session's shared work folder the first time a job needs
+them. Later jobs of the same session start from those files instead of re-reading the raw feeds,
+and a lost executor recomputes from those files rather than from the raw feeds. The large feeds
+(air and releases) are read once into small summaries that serve both schema discovery and the
+grids.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.operators.window import moving_features
 from geopanel.plans import panel as P
-from geopanel.session import ensure_adaptive, work_dir
+from geopanel.session import ensure_adaptive, materialize, work_dir
 
 EMA_LAGS = (1, 2, 3)
 
@@ -40,11 +42,12 @@ class StudyRun:
 
     # one-scan summaries of the large feeds and the schema discovered from them ------------
     def air_summary(self) -> DataFrame:
-        return self.memo("air_summary", lambda: P.air_summary(self.tables.air).checkpoint(eager=True))
+        return self.memo("air_summary", lambda: materialize(self.spark, P.air_summary(self.tables.air), "air-summary"))
 
     def release_summary(self, snap: str = "trunc") -> DataFrame:
         return self.memo(
-            ("release_summary", snap), lambda: P.release_summary(self.tables.releases, snap).checkpoint(eager=True)
+            ("release_summary", snap),
+            lambda: materialize(self.spark, P.release_summary(self.tables.releases, snap), "release-summary"),
         )
 
     def pollutants(self) -> list[str]:
@@ -81,22 +84,26 @@ class StudyRun:
 
     # shared, materialised tables ---------------------------------------------
     def panel(self) -> DataFrame:
-        """The merged panel, checkpointed once per run."""
+        """The merged panel, written once per run."""
         return self.memo(
             "panel",
-            lambda: P.merged_panel(
-                self.air_grid(), self.release_grid(), self.incidence_grid(), self.life_grid()
-            ).checkpoint(eager=True),
+            lambda: materialize(
+                self.spark,
+                P.merged_panel(self.air_grid(), self.release_grid(), self.incidence_grid(), self.life_grid()),
+                "panel",
+            ),
         )
 
     def value_columns(self) -> list[str]:
         return [n for n in self.panel().columns if n not in P.KEYS]
 
     def ema_features(self) -> DataFrame:
-        """Panel plus ema1/ema2/ema3 of every measure per cell in year order, checkpointed."""
+        """Panel plus ema1/ema2/ema3 of every measure per cell in year order, written once per run."""
         return self.memo(
             "ema_features",
-            lambda: moving_features(self.panel(), self.value_columns(), lags=EMA_LAGS).checkpoint(eager=True),
+            lambda: materialize(
+                self.spark, moving_features(self.panel(), self.value_columns(), lags=EMA_LAGS), "ema-features"
+            ),
         )
 
 

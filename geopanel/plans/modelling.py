@@ -3,7 +3,7 @@
 Two presets exist. The script's trains on the complete smoothed panel (392 features, 24 base
 outcomes, life expectancy a feature). The notebook's trains on the plain yearly panel (98 features
 including year, lat and lon, 27 outcomes including life expectancy). The scaled design is
-checkpointed once and shared by every fit of a run; fits of different outcomes run concurrently.
+written once as a table in the shared work folder and shared by every fit of a run; fits of different outcomes run concurrently.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from geopanel.operators.models import (
 from geopanel.operators import sampling as S
 from geopanel.plans import panel as P
 from geopanel.plans.context import StudyRun, study
-from geopanel.session import new_path
+from geopanel.session import materialize, new_path
 
 SEED = 20240601
 NOISE_SEED = 977
@@ -89,7 +89,7 @@ class OutcomeRun:
         Scales come from train rows only; optional feature noise touches train rows only.
         """
         def build() -> DataFrame:
-            split = self.split_rows().checkpoint(eager=True)
+            split = materialize(self.run.spark, self.split_rows(), "split")
             sx, sy = self._scales(split)
             xs = [c(n).cast("double") / F.lit(sx[n]) for n in self.features]
             if self.spec.feature_noise > 0:
@@ -106,7 +106,7 @@ class OutcomeRun:
             n = split.count()
             width = len(self.features) + len(self.targets)
             parts = max(1, min(4096, math.ceil(n * max(1, width // 100) / ROWS_PER_PARTITION)))
-            return vec.repartition(parts, *P.CELL).checkpoint(eager=True)
+            return materialize(self.run.spark, vec.repartition(parts, *P.CELL), "design")
 
         return self.run.memo(("design", self.design_key), build)
 
@@ -145,7 +145,7 @@ class OutcomeRun:
                     F.col(label).alias("actual"), F.col("prediction").alias("predicted"),
                 )
                 out = part if out is None else out.unionByName(part)
-            return out.checkpoint(eager=True)
+            return materialize(self.run.spark, out, "predictions")
 
         return self.run.memo(("predictions", self.spec), build)
 

@@ -12,6 +12,7 @@ from geopanel.operators.clean import NOTEBOOK_TARGET_TERMS, is_target
 from geopanel.operators.models import pca_scores
 from geopanel.plans import panel as P
 from geopanel.plans.context import study
+from geopanel.session import materialize
 
 TARGET = "age-adjusted_rate"
 
@@ -87,7 +88,7 @@ def _cell_pca(spark: SparkSession, root: str):
         totals = cell_totals(panel, [n for n in panel.columns if n not in P.CELL])
         features = [n for n in totals.columns if n not in P.CELL and not is_target(n, NOTEBOOK_TARGET_TERMS)]
         fit = pca_scores(totals, features, k=2, keep=["lat", "lon", TARGET])
-        return fit, fit.scores.checkpoint(eager=True)
+        return fit, materialize(spark, fit.scores, "cell-pca")
 
     return run.memo("cell_pca", build)
 

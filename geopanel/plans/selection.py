@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geopanel.operators import selection as S
 from geopanel.plans import panel as P
 from geopanel.plans.modelling import SCRIPT, TARGET, outcome_run
+from geopanel.session import materialize
 
 N_FOLDS = 5
 N_ALPHAS = 100
@@ -24,7 +25,7 @@ def elastic_net_cv(spark: SparkSession, root: str, target: str = TARGET) -> Data
     run = outcome_run(spark, root, SCRIPT)
     label = run.labels[target]
     train = run.design().where(~F.col("is_test")).select(*P.KEYS, "features", label)
-    train = S.contiguous_folds(train, P.CELL, "year", N_FOLDS).checkpoint(eager=True)
+    train = materialize(spark, S.contiguous_folds(train, P.CELL, "year", N_FOLDS), "folds")
     alphas = S.alpha_grid(train, label, L1_RATIO, N_ALPHAS)
     par = max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
     alpha, model, _ = S.elastic_net_cv(train, label, alphas, L1_RATIO, parallelism=par)

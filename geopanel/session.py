@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -48,3 +48,14 @@ def ensure_adaptive(spark: SparkSession) -> None:
     ):
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared work folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes from these files, not from the raw feeds),
+    computes the input exactly once, and lets later reads prune columns and push filters.
+    """
+    path = new_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
