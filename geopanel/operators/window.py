@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from geopanel.functions.names import c, quote
 
-# exp(700) is close to the largest double; weights are powers of (1 + i) / i along the series.
-_MAX_LOG_WEIGHT = 700.0
+# Weights are powers of g = (1 + i) / i counted from the start of a block of rows; blocks are short
+# enough that g ** block_size stays far inside double range (exp(300)).
+_MAX_LOG_WEIGHT = 300.0
 
 
 def ema_ratio(i: float) -> float:
@@ -26,28 +27,48 @@ def ema_ratio(i: float) -> float:
     return i / (1.0 + i)
 
 
-def max_closed_form_length(i: float) -> int:
-    """Longest series whose EMA weights stay finite in double precision."""
-    return int(_MAX_LOG_WEIGHT / math.log((1.0 + i) / i)) + 1
+def block_size(i: float) -> int:
+    """Rows per weight block for ``ema<i>``: ``g ** block_size <= exp(300)``."""
+    return max(1, int(_MAX_LOG_WEIGHT / math.log((1.0 + i) / i)))
 
 
-def ema(x: Column, pos: Column, i: float, frame) -> Column:
-    """Exponentially weighted mean of ``x`` over ``frame`` with adjusted weights.
+def ema(x: Column, pos: Column, i: float, series: Sequence[Column]) -> Column:
+    """Exponentially weighted mean of ``x`` along each series, with adjusted weights.
 
     ``y_t = sum_j r^(t-j) x_j / sum_j r^(t-j)`` over rows ``j <= t`` where ``x`` is non-null, with
-    ``r = i/(1+i)`` and ``t``, ``j`` row positions (``pos``, from 0). Multiplying numerator and
-    denominator by ``r^-t`` turns both into running sums of ``x_j * g^j`` with ``g = 1/r``. A null
-    row still ages earlier rows; the result is null while no value has been seen. A series longer
-    than :func:`max_closed_form_length` fails rather than overflow. ``i = 0`` is the identity.
+    ``r = i/(1+i)`` and ``t``, ``j`` row positions ``pos`` (from 0) in the series. Between non-null
+    rows both sums shrink by ``r`` per row, so ``y`` stays constant over null rows (a null row still
+    ages earlier rows) and is null before the first value. At a non-null row ``y`` is computed
+    exactly for any series length: positions fall into blocks of :func:`block_size` rows, sums
+    inside a block use weights ``g^offset`` (``g = 1/r``) that cannot overflow, and earlier blocks
+    enter through their totals scaled by ``r^block_size`` per block. Totals more than two blocks
+    back weigh less than ``exp(-600)`` against the row's own weight of one and vanish in double
+    precision. ``i = 0`` is the identity.
     """
     if i == 0:
         return x.cast("double")
     g = (1.0 + i) / i
-    limit = max_closed_form_length(i)
-    u = F.when(pos < limit, F.pow(F.lit(g), pos)).otherwise(
-        F.raise_error(F.lit(f"series longer than {limit} rows for ema{i:g}")).cast("double")
+    size = block_size(i)
+    shrink = math.exp(-size * math.log(g))          # r ** size
+    blk = F.floor(pos / F.lit(size))
+    u = F.pow(F.lit(g), pos - blk * F.lit(size))
+    wx, wn = x * u, F.when(x.isNotNull(), u)
+    in_block = (
+        Window.partitionBy(*series, blk).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return F.sum(x * u).over(frame) / F.sum(F.when(x.isNotNull(), u)).over(frame)
+    by_block = Window.partitionBy(*series).orderBy(blk)
+
+    def carried(v: Column) -> Column:
+        back1 = F.coalesce(F.sum(v).over(by_block.rangeBetween(-1, -1)), F.lit(0.0))
+        back2 = F.coalesce(F.sum(v).over(by_block.rangeBetween(-2, -2)), F.lit(0.0))
+        return F.lit(shrink) * back1 + F.lit(shrink * shrink) * back2
+
+    at_value = F.when(
+        x.isNotNull(),
+        (carried(wx) + F.sum(wx).over(in_block)) / (carried(wn) + F.sum(wn).over(in_block)),
+    )
+    fill = Window.partitionBy(*series).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.last(at_value, ignorenulls=True).over(fill)
 
 
 def expanding_mean(x: Column, i: int, frame) -> Column:
@@ -81,7 +102,8 @@ def moving_features(
     x = F.col("__x")
     staged = pairs.withColumn("__pos", pos)
     if use_ema:
-        outs = [ema(x, F.col("__pos"), i, frame).alias(f"__m{j}") for j, i in enumerate(lags)]
+        keys_of_series = [*[c(b) for b in by], F.col("__k")]
+        outs = [ema(x, F.col("__pos"), i, keys_of_series).alias(f"__m{j}") for j, i in enumerate(lags)]
     else:
         outs = [expanding_mean(x, int(i), frame).alias(f"__m{j}") for j, i in enumerate(lags)]
     smoothed = staged.select(*[c(k) for k in keys], *[c(n) for n in extra], "__k", "__x", *outs)

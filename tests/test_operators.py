@@ -86,6 +86,32 @@ def test_ema_matches_recursive_definition(spark):
             assert g == pytest.approx(num / den, rel=1e-9)
 
 
+@pytest.mark.parametrize("lag", [1, 3])
+def test_ema_long_series_exact(spark, lag):
+    rng = np.random.default_rng(lag)
+    n = 3000
+    values = [None if rng.random() < 0.1 else float(v) for v in rng.normal(0, 100, n)]
+    values[1500:2400] = [None] * 900
+    df = spark.createDataFrame([(0, 0, t, v) for t, v in enumerate(values)], "lat int, lon int, year int, x double")
+    got = [r[f"ema{lag}_x"] for r in moving_features(df, ["x"], lags=[lag]).orderBy("year").collect()]
+    r = lag / (1 + lag)
+    num = den = 0.0
+    for v, g in zip(values, got):
+        num, den = num * r, den * r
+        if v is not None:
+            num, den = num + v, den + 1
+        if den == 0:
+            assert g is None
+        else:
+            assert g == pytest.approx(num / den, rel=1e-9, abs=1e-9)
+
+
+def test_ema_of_constant_long_series(spark):
+    df = spark.createDataFrame([(0, 0, t, 1.0) for t in range(1200)], "lat int, lon int, year int, x double")
+    got = [r.ema1_x for r in moving_features(df, ["x"], lags=[1]).collect()]
+    assert len(got) == 1200 and all(v == pytest.approx(1.0) for v in got)
+
+
 def test_expanding_mean_needs_i_values(spark):
     df = _series(spark, [10.0, 20.0, 40.0])
     out = [r.sma2_x for r in moving_features(df, ["x"], lags=[2], use_ema=False).orderBy("year").collect()]
