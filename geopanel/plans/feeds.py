@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.functions.names import c
-from geopanel.functions.scalar import extract_year, round_to_grid, truncate_to_int
+from geopanel.functions.scalar import round_to_grid, truncate_to_int
 from geopanel.operators.clean import column_roles as roles_of
 from geopanel.operators.window import moving_features
 from geopanel.plans import panel as P
@@ -55,12 +55,13 @@ def air_quality_trend(spark: SparkSession, root: str) -> DataFrame:
 def county_air_trend(spark: SparkSession, root: str) -> DataFrame:
     """Yearly mean air index per county as spelled in the feed, with its exponential trends.
 
-    No place lookup happens, so every spelling of a county is its own series.
+    No place lookup happens, so every spelling of a county is its own series. The means come
+    from the feed's one-scan summary (index sums and counts per county, year and pollutant).
     """
-    air = study(spark, root).tables.air
-    yearly = air.select(
-        "state_name", "county_name", extract_year(F.col("date")).alias("year"), F.col("aqi").cast("double").alias("aqi")
-    ).groupBy("state_name", "county_name", "year").agg(F.avg("aqi").alias("aqi"))
+    summary = study(spark, root).air_summary()
+    yearly = summary.groupBy("state_name", "county_name", "year").agg(
+        (F.sum("aqi_sum") / F.sum("n_aqi")).alias("aqi")
+    )
     return moving_features(yearly, ["aqi"], by=["state_name", "county_name"], order="year", lags=EMA_LAGS)
 
 
@@ -112,19 +113,22 @@ def feed_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_discovery(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct values of the encoded category columns with their row counts, before any drop."""
-    t = study(spark, root).tables
+    """Distinct values of the encoded category columns with their row counts, before any drop.
+
+    Air and release counts come from the feeds' one-scan summaries, which keep every raw row.
+    """
+    run = study(spark, root)
     parts = [
-        (t.releases, "release_reports", "industry_sector"),
-        (t.air, "air_daily", "defining_parameter"),
-        (t.incidence, "cancer_incidence", "leading_cancer_sites"),
+        (run.release_summary(), "release_reports", "industry_sector", F.sum("n")),
+        (run.air_summary(), "air_daily", "defining_parameter", F.sum("n")),
+        (run.tables.incidence, "cancer_incidence", "leading_cancer_sites", F.count(F.lit(1))),
     ]
     out = None
-    for df, table, column in parts:
+    for df, table, column, count in parts:
         counts = (
             df.where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).alias("n_rows"))
+            .agg(count.cast("long").alias("n_rows"))
             .select(F.lit(table).alias("table"), F.lit(column).alias("column"), "value", "n_rows")
         )
         out = counts if out is None else out.unionByName(counts)

@@ -43,7 +43,7 @@ def needed_keys(spark: SparkSession, root: str) -> DataFrame:
     grid keeps; incidence: corrected metro keys of the incidence rows the incidence grid keeps.
     """
     run = study(spark, root)
-    air = run.tables.air.select(place_key(F.col("state_name"), F.col("county_name")).alias("query"))
+    air = run.air_summary().select(place_key(F.col("state_name"), F.col("county_name")).alias("query"))
     life = P.life_county_means(run.tables.life).select(
         place_key(F.col("state"), F.col("county")).alias("query")
     )
