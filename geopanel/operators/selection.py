@@ -110,3 +110,10 @@ def elastic_net_cv(df: DataFrame, label: str, alphas: Sequence[float], rho: floa
     best = int(np.argmin(mean))
     model = fit_elastic_net(df, label, alphas[best], rho, features)
     return alphas[best], model, [float(v) for v in mean]
+
+
+def select_ranked_features(ranking: DataFrame, skip: int = 4) -> list[str]:
+    """Feature names from a saved ``(feature, rank)`` ranking, ordered by rank then name, without
+    the first ``skip`` entries. The list is schema-sized and read on the driver."""
+    ordered = ranking.select("feature", "rank").orderBy(F.col("rank").asc(), F.col("feature").asc())
+    return [r.feature for r in ordered.collect()][skip:]

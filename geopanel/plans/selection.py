@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,14 @@ def elastic_net_cv(spark: SparkSession, root: str, target: str = TARGET) -> Data
     alpha, model, _ = S.elastic_net_cv(train, label, alphas, L1_RATIO, parallelism=par)
     rows = [(name, float(w), float(alpha), float(model.intercept)) for name, w in zip(run.features, model.coefficients)]
     return spark.createDataFrame(rows, "feature string, coefficient double, alpha double, intercept double")
+
+
+def ranked_feature_models(spark: SparkSession, root: str, ranking_path: str, skip: int = 4) -> DataFrame:
+    """Refit every script outcome model on the features of a saved elimination ranking.
+
+    The ranking table at ``ranking_path`` holds ``(feature, rank)``; it is ordered by rank then
+    name and its first ``skip`` entries are dropped. Split, scaling and boosting are those of the
+    script preset. One row per base outcome with its test MSE and R^2.
+    """
+    features = S.select_ranked_features(spark.read.parquet(ranking_path), skip)
+    return outcome_run(spark, root, replace(SCRIPT, features=tuple(features))).metrics()

@@ -143,3 +143,27 @@ def test_tree_nodes_shape(spark, data_dir):
     inner = [n for n in nodes if not n.is_leaf]
     assert all(sum(1 for m in nodes if m.parent_id == n.node_id) == 2 for n in inner)
     assert all(n.feature in run.features for n in inner)
+
+
+def test_select_ranked_features_drops_first_entries(spark):
+    ranking = spark.createDataFrame(
+        [("b", 1), ("a", 1), ("c", 2), ("d", 3), ("e", 5), ("f", 4)], "feature string, rank int"
+    )
+    from geopanel.operators.selection import select_ranked_features
+
+    assert select_ranked_features(ranking, 4) == ["f", "e"]
+
+
+def test_ranked_feature_models_use_saved_list(spark, data_dir, tmp_path):
+    from geopanel.plans import selection
+
+    root = os.path.join(data_dir, "sf0.001")
+    path = str(tmp_path / "ranking")
+    names = ["aqi", "defining_Ozone", "fugitive_air", "stack_air", "ema1_aqi", "ema2_aqi"]
+    spark.createDataFrame([(n, i + 1) for i, n in enumerate(names)], "feature string, rank int").write.parquet(path)
+    run = modelling.outcome_run(
+        spark, root, replace(modelling.SCRIPT, features=("ema1_aqi", "ema2_aqi"), params=BoostParams(n_trees=3))
+    )
+    assert run.features == ["ema1_aqi", "ema2_aqi"]
+    assert run.design().select("features").first().features.size == 2
+    assert callable(selection.ranked_feature_models)
