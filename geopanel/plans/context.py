@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geopanel.operators.window import moving_features
 from geopanel.plans import panel as P
 from geopanel.session import ensure_adaptive, materialize, work_dir
+from geopanel.sources.files import load_or_build
 
 EMA_LAGS = (1, 2, 3)
 
@@ -25,9 +26,10 @@ EMA_LAGS = (1, 2, 3)
 class StudyRun:
     """Lazily built, memoised tables of one study over one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, panel_path: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.panel_path = panel_path
         ensure_adaptive(spark)
         work_dir(spark)
         self.tables = P.FeedTables.read(spark, self.root)
@@ -84,15 +86,16 @@ class StudyRun:
 
     # shared, materialised tables ---------------------------------------------
     def panel(self) -> DataFrame:
-        """The merged panel, written once per run."""
-        return self.memo(
-            "panel",
-            lambda: materialize(
-                self.spark,
-                P.merged_panel(self.air_grid(), self.release_grid(), self.incidence_grid(), self.life_grid()),
-                "panel",
-            ),
-        )
+        """The merged panel: read from ``panel_path`` when saved there, else built and written once."""
+        def build() -> DataFrame:
+            return P.merged_panel(self.air_grid(), self.release_grid(), self.incidence_grid(), self.life_grid())
+
+        def load() -> DataFrame:
+            if self.panel_path:
+                return load_or_build(self.spark, self.panel_path, build, save=True)
+            return materialize(self.spark, build(), "panel")
+
+        return self.memo("panel", load)
 
     def value_columns(self) -> list[str]:
         return [n for n in self.panel().columns if n not in P.KEYS]
@@ -111,13 +114,16 @@ _RUNS: dict[tuple[str, str], StudyRun] = {}
 _RUNS_LOCK = threading.Lock()
 
 
-def study(spark: SparkSession, root: str) -> StudyRun:
-    """The run for ``root`` in this Spark application, created on first use."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+def study(spark: SparkSession, root: str, panel_path: str | None = None) -> StudyRun:
+    """The run for ``root`` in this Spark application, created on first use.
+
+    With ``panel_path`` the merged panel is loaded from there when saved, else built and saved.
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), panel_path)
     with _RUNS_LOCK:
         run = _RUNS.get(key)
         if run is None or run.spark is not spark:
-            run = StudyRun(spark, root)
+            run = StudyRun(spark, root, panel_path)
             _RUNS[key] = run
         return run
 

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.functions.names import c
-from geopanel.functions.scalar import round_to_grid, truncate_to_int
+from geopanel.functions.scalar import place_key, round_to_grid, truncate_to_int
 from geopanel.operators.clean import column_roles as roles_of
+from geopanel.operators.geo import places_table, refresh_gazetteer
 from geopanel.operators.window import moving_features
 from geopanel.plans import panel as P
 from geopanel.plans.context import EMA_LAGS, study
+from geopanel.session import new_path
+from geopanel.sources.files import scan_gazetteer, sink_gazetteer, sink_rejects
 
 
 def air_quality_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -28,14 +31,32 @@ def incidence_panel(spark: SparkSession, root: str) -> DataFrame:
     return study(spark, root).incidence_grid()
 
 
-def life_expectancy_grid(spark: SparkSession, root: str) -> DataFrame:
-    """Per cell: summed county means of tract life expectancy and of its band limits."""
-    return study(spark, root).life_grid()
+def life_expectancy_grid(spark: SparkSession, root: str, cache_path: str | None = None) -> DataFrame:
+    """Per cell: summed county means of tract life expectancy and of its band limits.
+
+    The place cache is first refreshed for the tract feed's county keys: the refreshed cache is
+    written to a new folder (the old one stays), the keys still unresolved are kept as a rejects
+    list beside it, and the counties are looked up in the refreshed cache.
+    """
+    run = study(spark, root)
+    keys = P.life_county_means(run.tables.life).select(place_key(F.col("state"), F.col("county")).alias("query"))
+    cache = scan_gazetteer(spark, cache_path) if cache_path else places_table(run.tables.places)
+    refreshed, rejects = refresh_gazetteer(cache, keys.where(F.col("query").isNotNull()), run.tables.geocoder)
+    out = new_path(spark, "gazetteer-life")
+    sink_gazetteer(refreshed, out)
+    sink_rejects(rejects, out + "_rejects")
+    return P.life_expectancy_grid(run.tables.life, scan_gazetteer(spark, out))
+
+
+def load_or_build_panel(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The merged panel saved at ``path`` when present there; otherwise built from the feeds (and
+    saved to ``path`` when one is given)."""
+    return study(spark, root, path).panel()
 
 
 def merged_panel(spark: SparkSession, root: str) -> DataFrame:
     """Cell-years covered by all four feeds: keys and 122 measures."""
-    return study(spark, root).panel()
+    return load_or_build_panel(spark, root)
 
 
 def ema_features(spark: SparkSession, root: str) -> DataFrame:

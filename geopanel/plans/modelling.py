@@ -172,8 +172,10 @@ def _normal(seed: int, tag_col):
     return seeded_normal(seed, "prediction", tag_col, *[F.col(k) for k in P.KEYS])
 
 
-def outcome_run(spark: SparkSession, root: str, spec: ModelSpec | None = None) -> OutcomeRun:
-    run = study(spark, root)
+def outcome_run(spark: SparkSession, root: str, spec: ModelSpec | None = None,
+                panel_path: str | None = None) -> OutcomeRun:
+    """The memoised fits of ``spec``; the panel is loaded or built through ``panel_path``."""
+    run = study(spark, root, panel_path)
     spec = spec or ModelSpec()
     return run.memo(("outcome_run", spec), lambda: OutcomeRun(run, spec))
 
@@ -208,9 +210,12 @@ def training_matrix(spark: SparkSession, root: str) -> DataFrame:
     return outcome_run(spark, root, SCRIPT).training_matrix()
 
 
-def outcome_models(spark: SparkSession, root: str) -> DataFrame:
-    """Test MSE and R^2 of one boosted model per base outcome (script preset)."""
-    return outcome_run(spark, root, SCRIPT).metrics()
+def outcome_models(spark: SparkSession, root: str, panel_path: str | None = None) -> DataFrame:
+    """Test MSE and R^2 of one boosted model per base outcome (script preset).
+
+    The panel is loaded from ``panel_path`` when saved there, else built (and saved there).
+    """
+    return outcome_run(spark, root, SCRIPT, panel_path).metrics()
 
 
 def outcome_top_features(spark: SparkSession, root: str) -> DataFrame:

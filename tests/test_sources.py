@@ -93,3 +93,18 @@ def test_header_cleaning_and_projection(spark):
     except KeyError as e:
         assert "nope" in str(e)
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_panel_is_loaded_when_saved(spark, data_dir, tmp_path):
+    import os
+
+    from geopanel.plans import feeds
+    from geopanel.plans.context import forget_runs
+
+    root = os.path.join(data_dir, "sf0.001")
+    path = str(tmp_path / "panel")
+    built = feeds.load_or_build_panel(spark, root, path)
+    forget_runs()
+    loaded = feeds.load_or_build_panel(spark, root, path)
+    assert loaded.columns == built.columns and loaded.count() == built.count()
+    assert "parquet" in loaded._jdf.queryExecution().executedPlan().toString().lower()
