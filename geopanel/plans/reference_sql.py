@@ -8,6 +8,8 @@ common table expressions reused across queries.
 
 from __future__ import annotations
 
+from geopanel.plans.panel import RELEASE_MEASURES, release_table_column
+
 RESOLVER = r"""
 resolver AS (
   SELECT query, coords[1] AS lat, coords[2] AS lon FROM places
@@ -233,6 +235,127 @@ SELECT lat, lon, n_rows, base + CAST(rk <= leftover AS BIGINT) AS n_train,
        n_rows - base - CAST(rk <= leftover AS BIGINT) AS n_test
 FROM ranked"""
 
+INCIDENCE_RATE = r"""
+inc_rate AS (
+  SELECT c.year, CAST(round_even(r.lat, 0) AS INTEGER) AS lat, CAST(round_even(r.lon, 0) AS INTEGER) AS lon,
+         sum(c.age_adjusted_rate) AS rate
+  FROM cancer_incidence c JOIN metro_lookup m ON c.msa = m.msa JOIN resolver r ON r.query = m.lookup_key
+  WHERE c.year IS NOT NULL AND c.population IS NOT NULL AND c.age_adjusted_rate IS NOT NULL
+    AND c.count IS NOT NULL
+  GROUP BY ALL
+)"""
+
+PANEL_RATE_ROWS = r"""
+panel_rows AS (
+  SELECT k.year, k.lat, k.lon, a.aqi, i.rate,
+    (SELECT CAST(count(*) AS DOUBLE) FROM release_reports r
+     WHERE r.year = k.year AND CAST(trunc(r.latitude) AS INTEGER) = k.lat
+       AND CAST(trunc(r.longitude) AS INTEGER) = k.lon
+       AND r.industry_sector = 'Petroleum Bulk Terminals') AS petro
+  FROM panel_keys k JOIN air_grid a USING (year, lat, lon) JOIN inc_rate i USING (year, lat, lon)
+)"""
+
+_PANEL_ROWS_BASE = _PANEL_BASE.rstrip("\n") + "," + INCIDENCE_RATE + "," + PANEL_RATE_ROWS + "\n"
+
+
+def _bins(measure: str, value: str, source: str) -> str:
+    """Equal-width 10-bin assignment of ``value`` with bounds over ``source``."""
+    return f"""
+SELECT {measure} AS measure, v,
+  CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS blo, CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS bhi
+FROM (SELECT {value} AS v, min({value}) OVER () AS lo, max({value}) OVER () AS hi FROM {source})"""
+
+
+def _bin_of(v: str, lo: str, hi: str) -> str:
+    return f"least(greatest(CAST(floor(({v} - {lo}) / (({hi} - {lo}) / 10)) AS INTEGER) + 1, 1), 10)"
+
+
+CELL_MEANS_SQL = _PANEL_ROWS_BASE + """
+SELECT lat, lon, avg(aqi) AS aqi_mean, avg(rate) AS rate_mean FROM panel_rows GROUP BY ALL"""
+
+CELL_MEAN_HISTOGRAM_SQL = _PANEL_ROWS_BASE + f""",
+cm AS (SELECT lat, lon, avg(aqi) AS aqi_mean, avg(rate) AS rate_mean FROM panel_rows GROUP BY ALL),
+vals AS ({_bins("'aqi'", "aqi_mean", "cm")} UNION ALL {_bins("'age-adjusted_rate'", "rate_mean", "cm")}),
+binned AS (SELECT measure, {_bin_of("v", "blo", "bhi")} AS bin FROM vals),
+bounds AS (SELECT DISTINCT measure, blo, bhi FROM vals),
+grid AS (
+  SELECT b.measure, g.bin, b.blo + (g.bin - 1) * ((b.bhi - b.blo) / 10) AS lower,
+         b.blo + g.bin * ((b.bhi - b.blo) / 10) AS upper
+  FROM bounds b CROSS JOIN (SELECT CAST(range + 1 AS INTEGER) AS bin FROM range(10)) g
+)
+SELECT g.measure, g.bin, g.lower, g.upper, count(x.bin) AS n_cells
+FROM grid g LEFT JOIN binned x ON x.measure = g.measure AND x.bin = g.bin
+GROUP BY ALL"""
+
+RELEASE_OUTCOME_DENSITY_SQL = _PANEL_ROWS_BASE + f""",
+ys AS ({_bins("'y'", "rate", "panel_rows")}),
+b AS (
+  SELECT min(aqi) AS alo, max(aqi) AS ahi, min(petro) AS plo, max(petro) AS phi,
+         min(rate) AS ylo, max(rate) AS yhi FROM panel_rows
+),
+bb AS (
+  SELECT CASE WHEN alo = ahi THEN alo - 0.5 ELSE alo END AS alo, CASE WHEN alo = ahi THEN ahi + 0.5 ELSE ahi END AS ahi,
+         CASE WHEN plo = phi THEN plo - 0.5 ELSE plo END AS plo, CASE WHEN plo = phi THEN phi + 0.5 ELSE phi END AS phi,
+         CASE WHEN ylo = yhi THEN ylo - 0.5 ELSE ylo END AS ylo, CASE WHEN ylo = yhi THEN yhi + 0.5 ELSE yhi END AS yhi
+  FROM b
+)
+SELECT 'aqi' AS x_column, {_bin_of("p.aqi", "bb.alo", "bb.ahi")} AS x_bin, {_bin_of("p.rate", "bb.ylo", "bb.yhi")} AS y_bin,
+       count(*) AS n_rows, avg(p.rate) AS mean_y
+FROM panel_rows p CROSS JOIN bb GROUP BY ALL
+UNION ALL
+SELECT 'sector_Petroleum Bulk Terminals', {_bin_of("p.petro", "bb.plo", "bb.phi")}, {_bin_of("p.rate", "bb.ylo", "bb.yhi")},
+       count(*), avg(p.rate)
+FROM panel_rows p CROSS JOIN bb GROUP BY ALL"""
+
+# Columns of each feed whose nulls are profiled; the air and release loaders drop a column holding
+# a null, the incidence and life loaders drop rows instead.
+AIR_COLUMNS = (
+    "state_name", "county_name", "state_code", "county_code", "date", "aqi", "category",
+    "defining_parameter", "defining_site", "sites_reporting", "received_at",
+)
+RELEASE_NULL_COLUMNS = ("year", "latitude", "longitude", "industry_sector") + tuple(
+    release_table_column(m) for m in RELEASE_MEASURES
+)
+INCIDENCE_COLUMNS = ("year", "leading_cancer_sites", "msa", "count", "population", "age_adjusted_rate")
+LIFE_COLUMNS = ("state", "county", "life_expectancy", "life_expectancy_range")
+
+
+def _null_profile(table: str, cols: tuple[str, ...], drops_columns: bool) -> str:
+    counts = ", ".join(f"count(*) - count({c}) AS {c}" for c in cols)
+    names = ", ".join(cols)
+    flag = "n_null > 0" if drops_columns else "false"
+    return (
+        f"SELECT '{table}' AS \"table\", \"column\", n_rows, n_null, {flag} AS dropped FROM ("
+        f"UNPIVOT (SELECT count(*) AS n_rows, {counts} FROM {table}) ON {names} "
+        f"INTO NAME \"column\" VALUE n_null)"
+    )
+
+
+FEED_NULL_PROFILE_SQL = "\nUNION ALL\n".join([
+    _null_profile("air_daily", AIR_COLUMNS, True),
+    _null_profile("release_reports", RELEASE_NULL_COLUMNS, True),
+    _null_profile("cancer_incidence", INCIDENCE_COLUMNS, False),
+    _null_profile("life_tracts", LIFE_COLUMNS, False),
+])
+
+_KEPT_MEASURES = " + ".join(
+    f"CAST(count(*) = count({m}) AS INTEGER)" for m in RELEASE_NULL_COLUMNS[4:]
+)
+
+PANEL_SHAPE_SQL = _PANEL_BASE + f""",
+n AS (SELECT count(*) AS n_rows FROM panel_keys),
+w AS (
+  SELECT 3
+    + 1 + (SELECT count(DISTINCT defining_parameter) FROM air_daily)
+    + (SELECT {_KEPT_MEASURES} FROM release_reports)
+    + (SELECT count(DISTINCT industry_sector) FROM release_reports)
+    + 2 + (SELECT count(DISTINCT leading_cancer_sites) FROM cancer_incidence)
+    + 3 AS n_cols
+)
+SELECT 'panel' AS "table", n_rows, CAST(n_cols AS INTEGER) AS n_cols FROM n, w
+UNION ALL
+SELECT 'ema_panel', n_rows, CAST(4 * (n_cols - 3) AS INTEGER) FROM n, w"""
+
 GAZETTEER_QUERIES = {
     "gazetteer_table": GAZETTEER_TABLE_SQL,
     "override_map": OVERRIDE_MAP_SQL,
@@ -255,4 +378,9 @@ def reference_sql() -> dict[str, str]:
         "release_snap_comparison": RELEASE_SNAP_COMPARISON_SQL,
         "panel_coverage": PANEL_COVERAGE_SQL,
         "split_quotas": SPLIT_QUOTAS_SQL,
+        "cell_means": CELL_MEANS_SQL,
+        "cell_mean_histogram": CELL_MEAN_HISTOGRAM_SQL,
+        "release_outcome_density": RELEASE_OUTCOME_DENSITY_SQL,
+        "feed_null_profile": FEED_NULL_PROFILE_SQL,
+        "panel_shape": PANEL_SHAPE_SQL,
     }
