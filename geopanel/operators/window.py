@@ -118,3 +118,9 @@ def moving_features(
     for j, i in enumerate(lags):
         exprs += [f"__a[{k}].__m{j} AS {quote(f'{kind}{i:g}_{n}')}" for k, n in enumerate(value_cols)]
     return rows.selectExpr(*exprs)
+
+
+def sort_panel(df: DataFrame, keys: Sequence[str] = ("lat", "lon", "year")) -> DataFrame:
+    """Rows ordered by cell, then year. Only for presenting output: the moving averages order each
+    series inside its window and need no global sort."""
+    return df.orderBy(*[c(k) for k in keys])

@@ -134,17 +134,20 @@ class OutcomeRun:
         return self.run.memo(("models", self.spec, tuple(targets)), build)
 
     def predictions(self) -> DataFrame:
-        """``(year, lat, lon, target, actual, predicted)`` for every test row and base target."""
+        """``(year, lat, lon, target, actual, predicted)`` for every test row and base target.
+
+        Every model adds its prediction column in one pass over the test rows, which are then
+        turned into one row per (test row, target).
+        """
         def build() -> DataFrame:
             test = self.design().where(F.col("is_test"))
             names = {v: k for k, v in self.labels.items()}
-            out = None
-            for label, model in self.models().items():
-                part = model.transform(test).select(
-                    *P.KEYS, F.lit(names[label]).alias("target"),
-                    F.col(label).alias("actual"), F.col("prediction").alias("predicted"),
-                )
-                out = part if out is None else out.unionByName(part)
+            models = self.models()
+            scored = test
+            for label, model in models.items():
+                scored = model.copy().setPredictionCol(f"p_{label}").transform(scored)
+            pairs = [x for label in models for x in (F.lit(names[label]), F.col(label), F.col(f"p_{label}"))]
+            out = scored.select(*P.KEYS, F.stack(F.lit(len(models)), *pairs).alias("target", "actual", "predicted"))
             return materialize(self.run.spark, out, "predictions")
 
         return self.run.memo(("predictions", self.spec), build)
@@ -155,7 +158,7 @@ class OutcomeRun:
     def noisy_prediction_metrics(self, sigma: float = 0.05, seed: int = NOISE_SEED) -> DataFrame:
         """Scores after adding seeded Gaussian noise of sd ``sigma`` to every test prediction."""
         pred = self.predictions()
-        noise = F.lit(float(sigma)) * _normal(seed, F.col("target"))
+        noise = F.lit(float(sigma)) * seeded_normal(seed, "prediction", F.col("target"), *[F.col(k) for k in P.KEYS])
         return regression_scores(pred.withColumn("predicted", F.col("predicted") + noise))
 
     def importances(self) -> DataFrame:
@@ -167,11 +170,6 @@ class OutcomeRun:
         return top_importances(self.importances(), n)
 
 
-def _normal(seed: int, tag_col):
-    """Seeded normal per (target, row key)."""
-    return seeded_normal(seed, "prediction", tag_col, *[F.col(k) for k in P.KEYS])
-
-
 def outcome_run(spark: SparkSession, root: str, spec: ModelSpec | None = None,
                 panel_path: str | None = None) -> OutcomeRun:
     """The memoised fits of ``spec``; the panel is loaded or built through ``panel_path``."""

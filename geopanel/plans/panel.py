@@ -190,19 +190,25 @@ def air_quality_panel(
 # and null counts; the sector list, the null-column check and the grid come from that summary.
 
 
+def present_measures(releases: DataFrame) -> list[str]:
+    """Panel names of the release measures the table has; an absent measure counts as dropped."""
+    return [m for m in RELEASE_MEASURES if release_table_column(m) in releases.columns]
+
+
 def release_summary(releases: DataFrame, snap: str = "trunc") -> DataFrame:
     """Per (year, lat, lon, industry_sector) after snapping: rows, measure sums and null counts."""
+    measures = present_measures(releases)
     rows = releases.select(
         F.col("year").cast("int").alias("year"),
         nan_to_null(F.col("latitude").cast("double")).alias("lat"),
         nan_to_null(F.col("longitude").cast("double")).alias("lon"),
         "industry_sector",
-        *[nan_to_null(F.col(release_table_column(m)).cast("double")).alias(m) for m in RELEASE_MEASURES],
+        *[nan_to_null(F.col(release_table_column(m)).cast("double")).alias(m) for m in measures],
     )
     return _snap(rows, snap).groupBy("year", "lat", "lon", "industry_sector").agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.sum(c(m)).alias(m) for m in RELEASE_MEASURES],
-        *[F.count_if(c(m).isNull()).alias(f"null_{m}") for m in RELEASE_MEASURES],
+        *[F.sum(c(m)).alias(m) for m in measures],
+        *[F.count_if(c(m).isNull()).alias(f"null_{m}") for m in measures],
     )
 
 
@@ -215,10 +221,10 @@ def release_schema(summary: DataFrame) -> tuple[list[str], list[str]]:
     row = summary.agg(
         F.sort_array(F.collect_set("industry_sector")).alias("values"),
         *[F.sum(F.when(cond, F.col("n")).otherwise(0)).alias(k) for k, cond in key_nulls.items()],
-        *[F.sum(f"null_{m}").alias(f"null_{m}") for m in RELEASE_MEASURES],
+        *[F.sum(f"null_{m}").alias(f"null_{m}") for m in RELEASE_MEASURES if f"null_{m}" in summary.columns],
     ).first()
     _require({k: int(row[k] or 0) for k in RELEASE_REQUIRED}, "release_reports")
-    kept = [m for m in RELEASE_MEASURES if int(row[f"null_{m}"] or 0) == 0]
+    kept = [m for m in RELEASE_MEASURES if f"null_{m}" in summary.columns and int(row[f"null_{m}"] or 0) == 0]
     return list(row["values"]), kept
 
 
@@ -284,8 +290,9 @@ def incidence_rows(incidence: DataFrame, overrides: DataFrame, sites: Sequence[s
             for s in sites
         ],
     )
-    keys = metro_keys(incidence, overrides).select("msa", "lookup_key")
-    rows = weighted.join(keys, "msa", "left")
+    # The metro key is a column expression of the row, so only the small corrections map is joined.
+    keyed = weighted.withColumn("metro_key", normalize_metro(F.col("msa")))
+    rows = apply_overrides(keyed, "metro_key", overrides, "lookup_key").drop("metro_key")
     cols = ["year", "lookup_key", "population", "age-adjusted_rate"] + [f"cancer_{s}" for s in sites]
     return drop_null_rows(rows, cols)
 

@@ -14,7 +14,7 @@ from geopanel.operators.geo import (
 )
 from geopanel.plans import panel as P
 from geopanel.plans.context import study
-from geopanel.session import new_path
+from geopanel.session import materialize, new_path
 from geopanel.sources.files import scan_gazetteer, sink_gazetteer, sink_rejects
 
 
@@ -74,15 +74,14 @@ def unresolved_places(spark: SparkSession, root: str, rejects_path: str | None =
 
     The rejects of all feeds are written together as text, one key per line in one folder per feed
     (``<rejects_path>/feed=<feed>``, default a fresh folder under the session's work folder), so no
-    feed's list overwrites another's; the result is read back from there.
+    feed's list overwrites another's.
     """
     run = study(spark, root)
     unresolved = needed_keys(spark, root).join(run.lookup().select("query"), "query", "left_anti")
+    found = materialize(spark, unresolved.select("feed", "query"), "unresolved")
     path = rejects_path or new_path(spark, "rejects")
-    unresolved.select(F.col("query").alias("value"), "feed").write.mode("errorifexists").partitionBy(
-        "feed"
-    ).text(path)
-    return spark.read.text(path).select(F.col("feed").cast("string").alias("feed"), F.col("value").alias("query"))
+    found.select(F.col("query").alias("value"), "feed").write.mode("errorifexists").partitionBy("feed").text(path)
+    return found
 
 
 def refresh_gazetteer(

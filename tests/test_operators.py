@@ -19,6 +19,7 @@ from geopanel.operators.window import moving_features
 
 
 def test_normalize_metro(spark):
+    # Metro names in the raw export's style; the pairs are worked out by hand for the test.
     cases = [
         ("Akron, OH", "Akron, OH, OH"),
         ("Ogden-Clearfield, UT", "Ogden Clearfield,, UT"),
@@ -229,6 +230,7 @@ def test_discover_categories_checks_nulls(spark):
 
 
 def test_override_map_latest_line_wins(spark):
+    # Correction lines are made up for the test.
     lines = spark.createDataFrame(
         [(1, "Ogden Clearfield,, UT |  Clearfield, UT"), (2, "no pipe here"), (3, " A | B "), (4, "A|C | D")],
         "line_no long, line string",
