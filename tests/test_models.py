@@ -167,3 +167,32 @@ def test_ranked_feature_models_use_saved_list(spark, data_dir, tmp_path):
     assert run.features == ["ema1_aqi", "ema2_aqi"]
     assert run.design().select("features").first().features.size == 2
     assert callable(selection.ranked_feature_models)
+
+
+def test_feature_noise_touches_train_rows_only(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    clean = modelling.outcome_run(spark, root, modelling.NOTEBOOK).design()
+    noisy = modelling.outcome_run(spark, root, replace(modelling.NOTEBOOK, feature_noise=0.01)).design()
+    keys = ["year", "lat", "lon"]
+    a = {tuple(r[k] for k in keys): (r.is_test, r.features.toArray()) for r in clean.collect()}
+    b = {tuple(r[k] for k in keys): r.features.toArray() for r in noisy.repartition(5).collect()}
+    diffs = []
+    for key, (is_test, x) in a.items():
+        if is_test:
+            assert np.array_equal(x, b[key])
+        else:
+            diffs.append(b[key] - x)
+    d = np.concatenate(diffs)
+    assert abs(d.mean()) < 0.002 and 0.008 < d.std() < 0.012
+
+
+def test_prediction_noise_is_seeded(spark, data_dir):
+    from geopanel.functions.random import seeded_normal
+
+    df = spark.range(20000).select(F.col("id").cast("int").alias("year"), F.lit(1).alias("lat"), F.lit(2).alias("lon"))
+    z = df.select(seeded_normal(7, "prediction", F.lit("t"), F.col("year"), F.col("lat"), F.col("lon")).alias("z"))
+    first = [r.z for r in z.collect()]
+    again = [r.z for r in df.repartition(7).orderBy("year").select(
+        seeded_normal(7, "prediction", F.lit("t"), F.col("year"), F.col("lat"), F.col("lon")).alias("z")).collect()]
+    assert first == again
+    assert abs(np.mean(first)) < 0.03 and abs(np.std(first) - 1) < 0.03

@@ -75,3 +75,15 @@ def test_merged_panel_values(spark, data_dir, scale):
     panel = feeds.merged_panel(spark, root)
     assert len(panel.columns) == len(expected.columns)
     assert_same_rows(panel, expected)
+
+
+def test_panel_plans_have_no_python_udf(spark, data_dir):
+    from geopanel.plans import panel as P
+    from geopanel.plans.context import study
+
+    run = study(spark, os.path.join(data_dir, "sf0.01"))
+    grids = [run.air_grid(), run.release_grid(), run.incidence_grid(), run.life_grid()]
+    plans = [g._jdf.queryExecution().executedPlan().toString() for g in grids]
+    plans.append(P.merged_panel(*grids)._jdf.queryExecution().executedPlan().toString())
+    for plan in plans:
+        assert not any(k in plan for k in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"))
