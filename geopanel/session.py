@@ -18,19 +18,17 @@ def work_dir(spark: SparkSession) -> str:
     unset checkpoint folder is an error, because a machine-local folder would not survive the loss
     of that machine.
     """
-    current = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    current = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 f"{_CHECKPOINT_KEY} is not set; point it at a shared folder of the cluster"
             )
-        current = tempfile.mkdtemp(prefix="geopanel-")
-        spark.conf.set(_CHECKPOINT_KEY, current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="geopanel-"))
+        current = sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 
