@@ -15,6 +15,7 @@ from typing import Any, Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geopanel.operators.geo import fits_broadcast
 from geopanel.operators.window import moving_features
 from geopanel.plans import panel as P
 from geopanel.session import ensure_adaptive, materialize, work_dir
@@ -68,9 +69,18 @@ class StudyRun:
     def overrides(self) -> DataFrame:
         return self.memo("overrides", lambda: self.tables.override_map())
 
+    def small_lookup(self) -> bool:
+        """Whether the gazetteer may be broadcast; counted once per run."""
+        return self.memo("small_lookup", lambda: fits_broadcast(self.lookup()))
+
+    def small_overrides(self) -> bool:
+        return self.memo("small_overrides", lambda: fits_broadcast(self.overrides()))
+
     # grids -------------------------------------------------------------------
     def air_grid(self) -> DataFrame:
-        return P.air_quality_panel(self.tables.air, self.lookup(), self.pollutants(), summary=self.air_summary())
+        return P.air_quality_panel(
+            self.tables.air, self.lookup(), self.pollutants(), summary=self.air_summary(), small_lookup=self.small_lookup()
+        )
 
     def release_grid(self, snap: str = "trunc") -> DataFrame:
         sectors, measures = self.release_schema()
@@ -79,10 +89,13 @@ class StudyRun:
         )
 
     def incidence_grid(self) -> DataFrame:
-        return P.incidence_panel(self.tables.incidence, self.overrides(), self.lookup(), self.sites())
+        return P.incidence_panel(
+            self.tables.incidence, self.overrides(), self.lookup(), self.sites(),
+            small_lookup=self.small_lookup(), small_overrides=self.small_overrides(),
+        )
 
     def life_grid(self) -> DataFrame:
-        return P.life_expectancy_grid(self.tables.life, self.lookup())
+        return P.life_expectancy_grid(self.tables.life, self.lookup(), small_lookup=self.small_lookup())
 
     # shared, materialised tables ---------------------------------------------
     def panel(self) -> DataFrame:

@@ -165,7 +165,7 @@ def air_county_means(summary: DataFrame, pollutants: Sequence[str]) -> DataFrame
 
 def air_quality_panel(
     air: DataFrame, lookup: DataFrame, pollutants: Sequence[str] | None = None, cell_agg: str = "sum",
-    summary: DataFrame | None = None,
+    summary: DataFrame | None = None, small_lookup: bool | None = None,
 ) -> DataFrame:
     """Daily county index -> per cell-year: summed county means of the index and pollutant shares.
 
@@ -177,7 +177,8 @@ def air_quality_panel(
     pollutants = list(pollutants) if pollutants is not None else air_schema(summary)
     means = air_county_means(summary, pollutants)
     located = geocode_lookup(
-        means.withColumn("__key", place_key(F.col("state_name"), F.col("county_name"))), "__key", lookup
+        means.withColumn("__key", place_key(F.col("state_name"), F.col("county_name"))), "__key", lookup,
+        small=small_lookup,
     )
     cells = _snap(located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "round")
     cols = ["aqi"] + [f"defining_{v}" for v in pollutants]
@@ -267,14 +268,16 @@ def incidence_sites(incidence: DataFrame) -> list[str]:
     return values
 
 
-def metro_keys(incidence: DataFrame, overrides: DataFrame) -> DataFrame:
+def metro_keys(incidence: DataFrame, overrides: DataFrame, small_overrides: bool | None = None) -> DataFrame:
     """Per distinct non-null ``msa``: its normalised ``metro_key`` and corrected ``lookup_key``."""
     metros = incidence.select("msa").where(F.col("msa").isNotNull()).distinct()
     keyed = metros.withColumn("metro_key", normalize_metro(F.col("msa")))
-    return apply_overrides(keyed, "metro_key", overrides, "lookup_key")
+    return apply_overrides(keyed, "metro_key", overrides, "lookup_key", small=small_overrides)
 
 
-def incidence_rows(incidence: DataFrame, overrides: DataFrame, sites: Sequence[str]) -> DataFrame:
+def incidence_rows(
+    incidence: DataFrame, overrides: DataFrame, sites: Sequence[str], small_overrides: bool | None = None
+) -> DataFrame:
     """Complete incidence rows with their lookup key and count-weighted site columns.
 
     Suppressed counts, footer rows and unparseable metro names drop here.
@@ -292,7 +295,7 @@ def incidence_rows(incidence: DataFrame, overrides: DataFrame, sites: Sequence[s
     )
     # The metro key is a column expression of the row, so only the small corrections map is joined.
     keyed = weighted.withColumn("metro_key", normalize_metro(F.col("msa")))
-    rows = apply_overrides(keyed, "metro_key", overrides, "lookup_key").drop("metro_key")
+    rows = apply_overrides(keyed, "metro_key", overrides, "lookup_key", small=small_overrides).drop("metro_key")
     cols = ["year", "lookup_key", "population", "age-adjusted_rate"] + [f"cancer_{s}" for s in sites]
     return drop_null_rows(rows, cols)
 
@@ -303,14 +306,16 @@ def incidence_panel(
     lookup: DataFrame,
     sites: Sequence[str] | None = None,
     cell_agg: str = "sum",
+    small_lookup: bool | None = None,
+    small_overrides: bool | None = None,
 ) -> DataFrame:
     """Metro x site x year -> per cell-year: population, age-adjusted rate and cases per site.
 
     Every metro-site row adds its population and rate to its cell, as the study does.
     """
     sites = list(sites) if sites is not None else incidence_sites(incidence)
-    rows = incidence_rows(incidence, overrides, sites)
-    located = geocode_lookup(rows, "lookup_key", lookup, how="inner")
+    rows = incidence_rows(incidence, overrides, sites, small_overrides)
+    located = geocode_lookup(rows, "lookup_key", lookup, how="inner", small=small_lookup)
     cells = _snap(located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "round")
     cols = ["population", "age-adjusted_rate"] + [f"cancer_{s}" for s in sites]
     return _cell_agg(cells, KEYS, cols, cell_agg)
@@ -337,10 +342,12 @@ def life_county_means(life: DataFrame) -> DataFrame:
     )
 
 
-def life_expectancy_grid(life: DataFrame, lookup: DataFrame, cell_agg: str = "sum") -> DataFrame:
+def life_expectancy_grid(
+    life: DataFrame, lookup: DataFrame, cell_agg: str = "sum", small_lookup: bool | None = None
+) -> DataFrame:
     """Census tracts -> per cell: summed county means of expectancy and of the band limits."""
     means = life_county_means(life).withColumn("__key", place_key(F.col("state"), F.col("county")))
-    located = geocode_lookup(means, "__key", lookup, how="inner")
+    located = geocode_lookup(means, "__key", lookup, how="inner", small=small_lookup)
     cells = _snap(located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "round")
     return _cell_agg(cells, CELL, LIFE_COLUMNS, cell_agg)
 

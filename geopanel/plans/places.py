@@ -31,7 +31,7 @@ def override_map(spark: SparkSession, root: str) -> DataFrame:
 def metro_resolution(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct raw metro name with its normalised key, corrected key and coordinates."""
     run = study(spark, root)
-    keys = P.metro_keys(run.tables.incidence, run.overrides())
+    keys = P.metro_keys(run.tables.incidence, run.overrides(), run.small_overrides())
     lookup = run.lookup().select(F.col("query").alias("lookup_key"), "lat", "lon")
     return keys.join(lookup, "lookup_key", "left").select("msa", "metro_key", "lookup_key", "lat", "lon")
 
@@ -47,7 +47,7 @@ def needed_keys(spark: SparkSession, root: str) -> DataFrame:
     life = P.life_county_means(run.tables.life).select(
         place_key(F.col("state"), F.col("county")).alias("query")
     )
-    incidence = P.incidence_rows(run.tables.incidence, run.overrides(), run.sites()).select(
+    incidence = P.incidence_rows(run.tables.incidence, run.overrides(), run.sites(), run.small_overrides()).select(
         F.col("lookup_key").alias("query")
     )
     parts = [
