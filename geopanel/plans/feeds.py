@@ -157,17 +157,22 @@ def category_discovery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_snap_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Per year: reports, reports whose truncated and rounded cells differ, and cells under each rule."""
+    """Per year: reports, reports whose truncated and rounded cells differ, and cells under each rule.
+
+    Reports are first counted per (year, truncated cell, rounded cell), a table bounded by the grid,
+    so the distinct-cell counts never expand the raw rows.
+    """
     rel = study(spark, root).tables.releases
     lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
-    cells = rel.select(
+    pairs = rel.groupBy(
         F.col("year").cast("int").alias("year"),
         truncate_to_int(lat).alias("tlat"), truncate_to_int(lon).alias("tlon"),
         truncate_to_int(round_to_grid(lat)).alias("rlat"), truncate_to_int(round_to_grid(lon)).alias("rlon"),
-    )
-    return cells.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n_reports"),
-        F.count_if((F.col("tlat") != F.col("rlat")) | (F.col("tlon") != F.col("rlon"))).alias("n_moved"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    moved = (F.col("tlat") != F.col("rlat")) | (F.col("tlon") != F.col("rlon"))
+    return pairs.groupBy("year").agg(
+        F.sum("n").alias("n_reports"),
+        F.coalesce(F.sum(F.when(moved, F.col("n"))), F.lit(0)).cast("long").alias("n_moved"),
         F.count_distinct("tlat", "tlon").alias("n_cells_trunc"),
         F.count_distinct("rlat", "rlon").alias("n_cells_round"),
     )
