@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geopanel.functions.names import c
 from geopanel.functions.scalar import place_key, round_to_grid, truncate_to_int
 from geopanel.operators.clean import column_roles as roles_of
-from geopanel.operators.geo import places_table, refresh_gazetteer
+from geopanel.operators import geo
 from geopanel.operators.window import moving_features
 from geopanel.plans import panel as P
 from geopanel.plans.context import EMA_LAGS, study
@@ -40,8 +40,8 @@ def life_expectancy_grid(spark: SparkSession, root: str, cache_path: str | None
     """
     run = study(spark, root)
     keys = P.life_county_means(run.tables.life).select(place_key(F.col("state"), F.col("county")).alias("query"))
-    cache = scan_gazetteer(spark, cache_path) if cache_path else places_table(run.tables.places)
-    refreshed, rejects = refresh_gazetteer(cache, keys.where(F.col("query").isNotNull()), run.tables.geocoder)
+    cache = scan_gazetteer(spark, cache_path) if cache_path else geo.places_table(run.tables.places)
+    refreshed, rejects = geo.refresh_gazetteer(cache, keys.where(F.col("query").isNotNull()), run.tables.geocoder)
     out = new_path(spark, "gazetteer-life")
     sink_gazetteer(refreshed, out)
     sink_rejects(rejects, out + "_rejects")
