@@ -11,8 +11,10 @@ grids.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Callable
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.operators.geo import fits_broadcast
@@ -35,13 +37,31 @@ class StudyRun:
         work_dir(spark)
         self.tables = P.FeedTables.read(spark, self.root)
         self._memo: dict[Any, Any] = {}
-        self._lock = threading.RLock()
+        self._key_locks: dict[Any, threading.Lock] = {}
+        self._lock = threading.Lock()
 
     def memo(self, key: Any, build: Callable[[], Any]) -> Any:
+        """The value built once for ``key``; different keys may build concurrently."""
         with self._lock:
-            if key not in self._memo:
-                self._memo[key] = build()
-            return self._memo[key]
+            if key in self._memo:
+                return self._memo[key]
+            key_lock = self._key_locks.setdefault(key, threading.Lock())
+        with key_lock:
+            with self._lock:
+                if key in self._memo:
+                    return self._memo[key]
+            value = build()
+            with self._lock:
+                self._memo[key] = value
+            return value
+
+    def prepare(self) -> None:
+        """Run the panel's independent preparatory jobs concurrently: the two feed summaries with
+        their discovered schema, the cancer sites and the broadcast size checks."""
+        steps = [self.pollutants, self.release_schema, self.sites, self.small_lookup, self.small_overrides]
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            for future in [pool.submit(inheritable_thread_target(step)) for step in steps]:
+                future.result()
 
     # one-scan summaries of the large feeds and the schema discovered from them ------------
     def air_summary(self) -> DataFrame:
@@ -101,6 +121,7 @@ class StudyRun:
     def panel(self) -> DataFrame:
         """The merged panel: read from ``panel_path`` when saved there, else built and written once."""
         def build() -> DataFrame:
+            self.prepare()
             return P.merged_panel(self.air_grid(), self.release_grid(), self.incidence_grid(), self.life_grid())
 
         def load() -> DataFrame:
