@@ -196,3 +196,21 @@ def test_prediction_noise_is_seeded(spark, data_dir):
         seeded_normal(7, "prediction", F.lit("t"), F.col("year"), F.col("lat"), F.col("lon")).alias("z")).collect()]
     assert first == again
     assert abs(np.mean(first)) < 0.03 and abs(np.std(first) - 1) < 0.03
+
+
+def test_elastic_net_job_meets_optimality_conditions(spark, data_dir):
+    from geopanel.plans import selection
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = selection.elastic_net_cv(spark, root).collect()
+    run = modelling.outcome_run(spark, root, modelling.SCRIPT)
+    label = run.labels["age-adjusted_rate"]
+    train = run.design().where(~F.col("is_test")).select("features", label).collect()
+    x = np.array([r.features.toArray() for r in train])
+    y = np.array([r[label] for r in train])
+    coef = {r.feature: r.coefficient for r in out}
+    w = np.array([coef[f] for f in run.features])
+    alpha, intercept = out[0].alpha, out[0].intercept
+    assert len(out) == len(run.features) and all(r.alpha == alpha for r in out)
+    assert _kkt_gap(x, y, w, intercept, alpha, 0.5) < 1e-4
+    assert abs(np.mean(y - x @ w - intercept)) < 1e-6
