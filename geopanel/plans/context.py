@@ -11,10 +11,8 @@ grids.
 from __future__ import annotations
 
 import threading
-from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Callable
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from geopanel.operators.geo import fits_broadcast
@@ -55,14 +53,6 @@ class StudyRun:
                 self._memo[key] = value
             return value
 
-    def prepare(self) -> None:
-        """Run the panel's independent preparatory jobs concurrently: the two feed summaries with
-        their discovered schema, the cancer sites and the broadcast size checks."""
-        steps = [self.pollutants, self.release_schema, self.sites, self.small_lookup, self.small_overrides]
-        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-            for future in [pool.submit(inheritable_thread_target(step)) for step in steps]:
-                future.result()
-
     # one-scan summaries of the large feeds and the schema discovered from them ------------
     def air_summary(self) -> DataFrame:
         return self.memo("air_summary", lambda: materialize(self.spark, P.air_summary(self.tables.air), "air-summary"))
@@ -121,7 +111,6 @@ class StudyRun:
     def panel(self) -> DataFrame:
         """The merged panel: read from ``panel_path`` when saved there, else built and written once."""
         def build() -> DataFrame:
-            self.prepare()
             return P.merged_panel(self.air_grid(), self.release_grid(), self.incidence_grid(), self.life_grid())
 
         def load() -> DataFrame:
