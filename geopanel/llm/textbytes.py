@@ -20,6 +20,9 @@ IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
+# Lower-case letters; all other ASCII characters count as spaces. Bytes of longer characters stay.
+LETTERS = np.where((np.arange(256) >= 128) | ((LOWER >= ord("a")) & (LOWER <= ord("z"))), LOWER, 0x20).astype(np.uint8)
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
