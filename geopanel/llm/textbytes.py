@@ -111,3 +111,27 @@ def repeated(keys: np.ndarray) -> np.ndarray:
         return np.zeros(len(keys), dtype=bool)
     at = np.minimum(np.searchsorted(again, keys), len(again) - 1)
     return again[at] == keys
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str], most: int | None = None) -> Iterator[tuple[pa.Table, bool]]:
+    """Rows of equal key from sorted batches, and whether the group goes on; groups beyond ``most`` come in parts.
+
+    A following part starts with the last row of the part before it.
+    """
+    waiting: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if waiting is None else pa.concat_tables([waiting, table]).combine_chunks()
+        if not len(table):
+            continue
+        columns = [table.column(k).to_numpy() for k in keys]
+        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        bounds = [0, *cuts.tolist()]
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            yield table.slice(a, b - a), False
+        waiting = table.slice(bounds[-1])
+        if most and len(waiting) > most:
+            yield waiting, True
+            waiting = waiting.slice(len(waiting) - 1)
+    if waiting is not None and len(waiting):
+        yield waiting, False

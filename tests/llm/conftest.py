@@ -13,5 +13,5 @@ ODD_TEXTS = [
 @pytest.fixture(scope="session")
 def odd_documents(spark):
     rows = [(i, t, None if i % 3 else "en", f"s{i % 2}", None) for i, t in enumerate(ODD_TEXTS)]
-    rows += [rows[4], rows[9], (None, "no id at all but some words here", None, None, 3)]
+    rows += [rows[4], rows[7], rows[9], rows[10], (None, "no id at all but some words here", None, None, 3)]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
