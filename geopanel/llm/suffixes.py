@@ -140,9 +140,18 @@ def repeated_in(variants: list[bytes], middles: np.ndarray, skips: np.ndarray, l
     """
     data = np.frombuffer(b"".join(variants), dtype=np.uint8)
     ends = np.cumsum([len(v) for v in variants])
-    order = np.array(suffix_array(data.tobytes()), dtype=np.int64)
-    inside = ends[np.searchsorted(ends, order, side="right")] - order >= length  # strings do not run into the next text
-    order = order[inside]
+    # all variants of a middle agree in it, so one symbol of its own stands for it in the array
+    number = {m: 256 + i for i, m in enumerate(dict.fromkeys(middles.tolist()))}
+    symbols: list[int] = []
+    short, lead = [], STEP - 1 - skips
+    for variant, middle, before in zip(variants, middles.tolist(), lead.tolist(), strict=True):
+        symbols += [*variant[:before], number[middle], *variant[length - STEP + 1 + before :]]
+        short.append(len(symbols))
+    order = np.array(suffix_array(symbols), dtype=np.int64)
+    owner = np.searchsorted(short, order, side="right")
+    place = order - np.concatenate([[0], short])[owner]
+    inside = (place <= lead[owner]) & (place + length <= np.array([len(v) for v in variants])[owner])  # strings start before or at the middle
+    order = (ends - [len(v) for v in variants])[owner[inside]] + place[inside]
     begins = ends - [len(v) for v in variants]
     key = slice_hashes(data, order, order + length)
     same = key[1:] == key[:-1]
@@ -241,30 +250,32 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = LENG
     counted = strings.join(twice, "string").groupBy("middle", "whole").agg(F.collect_list(F.struct("first", F.col("first").alias("last"))).alias("ranges"))
     ranges = materialize(spark, ranges.unionByName(counted), "repeated-ranges")
 
-    every = F.array(F.struct(F.lit(0).alias("first"), F.lit(STEP - 1).alias("last")))
-    hits = places.where("alike").select("doc_id", "text_id", "base", every.alias("ranges")).unionByName(
-        places.where("not alike").join(ranges, ["middle", "whole"]).select("doc_id", "text_id", "base", "ranges")
+    span = F.struct((F.col("base") + F.col("first")).alias("first"), (F.col("base") + F.col("last")).alias("last"))
+    hits = places.where("alike").select("doc_id", "text_id", "base", F.lit(0).alias("first"), F.lit(STEP - 1).alias("last")).unionByName(
+        places.where("not alike").join(ranges, ["middle", "whole"]).select("doc_id", "text_id", "base", F.inline("ranges"))
     )
-    gone = hits.groupBy(F.col("doc_id").alias("at_id"), F.col("text_id").alias("at_text")).agg(F.collect_set(F.struct("base", "ranges")).alias("hits"))
+    gone = hits.groupBy(F.col("doc_id").alias("at_id"), F.col("text_id").alias("at_text")).agg(F.collect_set(span).alias("hits"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (text, hits) in enumerate(zip(batch.column("text"), batch.column("hits"), strict=True)):
-                data = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
-                change = np.zeros(len(data) + 1, dtype=np.int64)
-                for hit in hits.as_py() or ():
-                    for r in hit["ranges"]:
-                        first, last = max(hit["base"] + r["first"], 0), min(hit["base"] + r["last"], len(data) - length)
-                        if first <= last:
-                            change[first] += 1
-                            change[last + length] -= 1
-                covered = np.cumsum(change)[:-1] > 0
-                kept = data[~covered].tobytes()
-                spans = int(np.count_nonzero(np.diff(covered.astype(np.int8), prepend=0) == 1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(i, 1), *(pa.array([x]) for x in (len(data), len(data) - len(kept), spans, kept, hashlib.sha256(kept).hexdigest()))],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"],
-                )
+            hits = batch.column("hits")
+            counts = hits.value_lengths().fill_null(0).to_numpy()
+            first, last = (hits.flatten().field(k).to_numpy() for k in (0, 1))
+            cuts = np.concatenate([[0], np.cumsum(counts)])
+            out = []
+            for text, a, b in zip(batch.column("text"), cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                kept = data = text.as_py().encode()
+                spans = 0
+                if a < b:
+                    begins, ends = np.maximum(first[a:b], 0), np.minimum(last[a:b], len(data) - length) + length
+                    real = begins + length <= ends
+                    change = np.bincount(begins[real], minlength=len(data) + 1) - np.bincount(ends[real], minlength=len(data) + 1)
+                    covered = np.cumsum(change[:-1]) > 0
+                    kept = np.frombuffer(data, dtype=np.uint8)[~covered].tobytes()
+                    spans = int(np.count_nonzero(covered[1:] & ~covered[:-1])) + int(covered[0])
+                out.append((len(data), len(data) - len(kept), spans, kept, hashlib.sha256(kept).hexdigest()))
+            if out:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*out, strict=True))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
     rows = documents.join(gone, here, "left").select("doc_id", "text", "hits")
     return rows.mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
