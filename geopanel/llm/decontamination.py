@@ -21,10 +21,12 @@ from geopanel.sources.tables import read_table
 
 SIMILARITY = 0.8
 MIN_ITEM_WORDS = 8
-WALKS = 16
-SAMPLES = 4
+WALKS = 8
+SAMPLES = 8
 SAMPLED_WORDS = 2
 ITEMS_PER_PASS = 2000
+COMMON_EVERY = 20_000  # a word pair seen more often than once in so many words of a block counts as common there
+MIN_RARE = 2
 _ONE = np.uint64(1)
 
 
@@ -40,7 +42,7 @@ def embed(words: np.ndarray, walk: int) -> np.ndarray:
     for step in range(3 * size):
         now = padded[every, at]
         out[:, step] = now
-        coin = mix(now + np.uint64(1_000_003 * walk + step + 1) * np.uint64(0x9E3779B97F4A7C15)) & _ONE
+        coin = mix(now + np.uint64((1_000_003 * walk + step + 1) * 0x9E3779B97F4A7C15 % (1 << 64))) & _ONE
         at = np.minimum(at + coin.astype(np.int64), size)
     return out
 
@@ -74,6 +76,8 @@ class ItemSet:
 
     by_size: dict[int, tuple[np.ndarray, np.ndarray]]  # item ids and word hashes
     pairs: np.ndarray
+    numbers: dict[int, np.ndarray]  # for each item, where its word pairs stand in ``pairs``
+    keys: dict[int, np.ndarray]  # for each item, its signatures
 
     @staticmethod
     def of(ids: list[int], texts: list[str]) -> ItemSet:
@@ -88,7 +92,10 @@ class ItemSet:
                 found = by_size.setdefault(len(words), ([], []))
                 found[0].append(item)
                 found[1].append(words)
-        return ItemSet({k: (np.array(i), np.array(w)) for k, (i, w) in sorted(by_size.items())}, np.unique(np.concatenate(pairs)))
+        found_pairs = np.unique(np.concatenate(pairs))
+        sets = {k: (np.array(i), np.array(w)) for k, (i, w) in sorted(by_size.items())}
+        numbers = {k: np.array([np.searchsorted(found_pairs, window_hashes(x, np.zeros(k), 2)[0]) for x in w]) for k, (_, w) in sets.items()}
+        return ItemSet(sets, found_pairs, numbers, {k: np.column_stack(list(signatures(w))) for k, (_, w) in sets.items()})
 
 
 def _allowed(size: int) -> int:
@@ -102,22 +109,64 @@ def _matches(items: ItemSet, words: np.ndarray, doc: np.ndarray) -> Iterator[tup
     low = np.uint64(len(marks) - 1)
     marks[items.pairs & low] = True
     maybe = np.flatnonzero(marks[pair & low])
-    maybe = maybe[np.isin(pair[maybe], items.pairs)]
-    shared = np.zeros(len(words) + 1, dtype=np.int64)
-    shared[first[maybe] + 1] = 1
-    shared = np.cumsum(shared)
-    sizes = np.array(list(items.by_size))
-    needed = np.array([size - 1 - 2 * _allowed(size) for size in sizes])
-    near = np.flatnonzero(shared[np.minimum(np.arange(len(words)) + sizes.max(), len(words))] - shared[:-1] >= needed.min())
-    for size, need in zip(sizes.tolist(), needed.tolist(), strict=True):
-        ids, wanted = items.by_size[size]
-        starts = near[near + size <= len(words)]
-        starts = starts[(shared[starts + size - 1] - shared[starts] >= need) & (doc[starts] == doc[starts + size - 1])]
+    number = np.minimum(np.searchsorted(items.pairs, pair[maybe]), len(items.pairs) - 1)
+    real = items.pairs[number] == pair[maybe]
+    at, number = first[maybe[real]] + 1, number[real]
+    common = np.bincount(number, minlength=len(items.pairs)) * COMMON_EVERY > len(words)
+
+    shared = np.zeros(len(words) + 1, dtype=np.int32)
+    shared[at] = 1
+    shared = np.cumsum(shared, dtype=np.int32)
+    rare = ~common[number]
+    at, number = at[rare] - 1, number[rare]
+    for size, (ids, wanted) in items.by_size.items():
+        if size > len(words):
+            continue
+        needed = size - 1 - 2 * _allowed(size)
+        # a match shares the needed pairs; those beyond the item's common pairs must be rare ones
+        least = needed - common[items.numbers[size]].sum(axis=1)
+        telling = least >= MIN_RARE
+        if telling.any():
+            starts = _dense(at, number, items.numbers[size], np.where(telling, least, size), len(words))
+            yield from _near_items(words, doc, ids[telling], wanted[telling], items.keys[size][telling], starts)
+        if not telling.all():
+            starts = np.flatnonzero(shared[size - 1 : len(words)] - shared[: len(words) - size + 1] >= needed)
+            yield from _near_items(words, doc, ids[~telling], wanted[~telling], items.keys[size][~telling], starts)
+
+
+def _dense(at: np.ndarray, number: np.ndarray, pairs: np.ndarray, least: np.ndarray, n_words: int) -> np.ndarray:
+    """First words of the windows that hold ``least`` of one item's rare pairs."""
+    size = pairs.shape[1] + 1
+    order = np.argsort(pairs, axis=None, kind="stable")
+    known, owner = pairs.ravel()[order], order // pairs.shape[1]
+    left, right = np.searchsorted(known, number, side="left"), np.searchsorted(known, number, side="right")
+    hit = np.repeat(np.arange(len(at)), right - left)
+    nth = np.arange(len(hit)) - np.repeat(np.cumsum(right - left) - (right - left), right - left)
+    votes = np.unique(owner[left[hit] + nth] * n_words + at[hit])
+    item, place = np.divmod(votes, n_words)
+    last = np.arange(len(votes)) + least[item] - 1
+    first = np.flatnonzero(last < len(votes))
+    last = last[first]
+    close = (item[first] == item[last]) & (place[last] - place[first] <= size - 2)
+    cover = np.zeros(n_words + 1, dtype=np.int64)
+    np.add.at(cover, np.maximum(place[last[close]] + 2 - size, 0), 1)
+    np.add.at(cover, place[first[close]] + 1, -1)
+    starts = np.flatnonzero(np.cumsum(cover) > 0)
+    return starts[starts + size <= n_words]
+
+
+def _near_items(
+    words: np.ndarray, doc: np.ndarray, ids: np.ndarray, wanted: np.ndarray, keys: np.ndarray, starts: np.ndarray
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """Matches of equally long items among the windows that begin at ``starts``."""
+    size = wanted.shape[1]
+    if len(starts):
+        starts = starts[doc[starts] == doc[starts + size - 1]]
         for part in range(0, len(starts), 20_000):
             some = starts[part : part + 20_000]
             found = words[some[:, None] + np.arange(size)]
             proposed = [np.empty(0, dtype=np.int64)]
-            for key, item_key in zip(signatures(found), signatures(wanted), strict=True):
+            for key, item_key in zip(signatures(found), keys.T, strict=True):
                 order = np.argsort(item_key, kind="stable")
                 left, right = (np.searchsorted(item_key[order], key, side=s) for s in ("left", "right"))
                 window = np.repeat(np.arange(len(some)), right - left)
