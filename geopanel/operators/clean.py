@@ -80,21 +80,19 @@ def drop_null_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
 
 
 def discover_categories(
-    df: DataFrame, column: str, check_null: Sequence[str] = (), cap: int = 10_000
+    df: DataFrame, column: str, check_null: Sequence[str] = ()
 ) -> tuple[list[str], dict[str, int], dict[str, int]]:
     """Distinct non-null values of ``column`` with row counts, plus null counts of ``check_null``.
 
-    One distributed aggregation answers both questions; only one row per category comes back to
-    the driver, and more than ``cap`` categories is an error rather than an unbounded collect.
+    One distributed aggregation answers both questions; one row per category comes back to the
+    driver, because every category becomes a column.
     Values are sorted by code point, so encoded columns come out in a stable order.
     """
     agg = df.groupBy(c(column).alias("value")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count_if(c(n).isNull()).alias(f"z{i}") for i, n in enumerate(check_null)],
     )
-    rows = agg.limit(cap + 2).collect()
-    if len(rows) > cap + 1:
-        raise ValueError(f"{column} has more than {cap} distinct values; pass the categories explicitly")
+    rows = agg.collect()
     values = sorted(r.value for r in rows if r.value is not None)
     counts = {r.value: int(r.n_rows) for r in rows if r.value is not None}
     nulls = {n: sum(int(r[f"z{i}"]) for r in rows) for i, n in enumerate(check_null)}

@@ -8,26 +8,6 @@ from pyspark.sql import functions as F
 from geopanel.functions.names import c
 from geopanel.functions.scalar import strip_all, unpack_coordinates
 
-# A lookup side with at most this many rows is broadcast; larger ones are shuffled and left to
-# adaptive execution, which can still switch to a broadcast from runtime sizes.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``dim`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, small: bool | None = None) -> DataFrame:
-    """Mark ``dim`` for broadcast only when it is known to hold at most ``max_rows`` rows.
-
-    ``small`` passes an earlier :func:`fits_broadcast` answer for the same table; without it the
-    rows are counted here.
-    """
-    small = fits_broadcast(dim, max_rows) if small is None else small
-    return F.broadcast(dim) if small else dim
-
-
 def places_table(places: DataFrame) -> DataFrame:
     """Place cache ``(query, coords)`` as ``(query, lat, lon)``, exactly as stored."""
     lat, lon = unpack_coordinates(F.col("coords"))
@@ -51,14 +31,13 @@ def resolver(places: DataFrame, answers: DataFrame) -> DataFrame:
     return insert_if_absent(places_table(places), geocoder_hits(answers))
 
 
-def geocode_lookup(df: DataFrame, key: str, lookup: DataFrame, how: str = "left", small: bool | None = None) -> DataFrame:
+def geocode_lookup(df: DataFrame, key: str, lookup: DataFrame, how: str = "left") -> DataFrame:
     """Attach ``lat``/``lon`` by exact, case-sensitive match of ``key`` against ``lookup.query``.
 
-    A miss gives null coordinates with ``how='left'``. The lookup side is broadcast only behind a
-    size check (``small`` passes one already made for this lookup table).
+    A miss gives null coordinates with ``how='left'``. Spark picks the join from the sizes in bytes.
     """
     side = lookup.select(F.col("query").alias("__q"), "lat", "lon")
-    return df.join(bounded_broadcast(side, small=small), c(key) == F.col("__q"), how).drop("__q")
+    return df.join(side, c(key) == F.col("__q"), how).drop("__q")
 
 
 def override_map(lines: DataFrame) -> DataFrame:
@@ -76,10 +55,10 @@ def override_map(lines: DataFrame) -> DataFrame:
     return parsed.groupBy("raw").agg(F.max_by("fixed", "line_no").alias("fixed"))
 
 
-def apply_overrides(df: DataFrame, key: str, overrides: DataFrame, out: str, small: bool | None = None) -> DataFrame:
+def apply_overrides(df: DataFrame, key: str, overrides: DataFrame, out: str) -> DataFrame:
     """``out`` is the corrected key where ``overrides`` has one for ``key``, else ``key``."""
     side = overrides.select(F.col("raw").alias("__raw"), F.col("fixed").alias("__fixed"))
-    joined = df.join(bounded_broadcast(side, small=small), c(key) == F.col("__raw"), "left")
+    joined = df.join(side, c(key) == F.col("__raw"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__fixed"), c(key))).drop("__raw", "__fixed")
 
 

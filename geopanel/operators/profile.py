@@ -120,6 +120,8 @@ def histogram(spark: SparkSession, df: DataFrame, cols: Sequence[str], labels: S
             F.coalesce(F.col("n_cells"), F.lit(0)).cast("long").alias("n_cells"),
         )
         parts.append(full)
+    if not parts:  # no column holds a value
+        return spark.createDataFrame([], "measure string, bin int, lower double, upper double, n_cells long")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -129,10 +131,10 @@ def histogram(spark: SparkSession, df: DataFrame, cols: Sequence[str], labels: S
 def scatter_density(df: DataFrame, x_cols: Sequence[str], y: str, n_bins: int = N_BINS) -> DataFrame:
     """Count and mean ``y`` per 2-D bin of (x, y), for each x column; only non-empty bins."""
     bounds = bin_bounds(df, list(x_cols) + [y])
-    ylo, yhi = bounds[y]
+    ylo, yhi = (0.0, 1.0) if None in bounds[y] else bounds[y]
     parts = []
     for x in x_cols:
-        xlo, xhi = bounds[x]
+        xlo, xhi = (0.0, 1.0) if None in bounds[x] else bounds[x]  # without values no row is left to bin
         rows = df.where(c(x).isNotNull() & c(y).isNotNull()).select(
             bin_index(c(x), xlo, xhi, n_bins).alias("x_bin"),
             bin_index(c(y), ylo, yhi, n_bins).alias("y_bin"),

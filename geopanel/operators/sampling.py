@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def stratum_quotas(df: DataFrame, strata: Sequence[str], pct: float = 0.2) -> Da
     everything = Window.partitionBy()
     total = F.sum("n_rows").over(everything)
     staged = counts.withColumn("__N", total).withColumn(
-        "__T", F.col("__N") - F.ceil(F.lit(float(pct)) * F.col("__N")).cast("long")
+        "__T", F.col("__N") - F.ceil(F.lit(Decimal(str(pct))) * F.col("__N")).cast("long")
     ).withColumn("__base", F.floor(F.col("n_rows") * F.col("__T") / F.col("__N")).cast("long")).withColumn(
         "__rem", F.pmod(F.col("n_rows") * F.col("__T"), F.col("__N"))
     )

@@ -14,14 +14,18 @@ import threading
 from typing import Any, Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geopanel.operators.geo import fits_broadcast
 from geopanel.operators.window import moving_features
 from geopanel.plans import panel as P
 from geopanel.session import ensure_adaptive, materialize, work_dir
 from geopanel.sources.files import load_or_build
+from geopanel.sources.tables import table_path
 
 EMA_LAGS = (1, 2, 3)
+FEEDS = (
+    "air_daily", "release_reports", "cancer_incidence", "life_tracts", "places", "geocoder_results", "metro_overrides",
+)
 
 
 class StudyRun:
@@ -79,17 +83,9 @@ class StudyRun:
     def overrides(self) -> DataFrame:
         return self.memo("overrides", lambda: self.tables.override_map())
 
-    def small_lookup(self) -> bool:
-        """Whether the gazetteer may be broadcast; counted once per run."""
-        return self.memo("small_lookup", lambda: fits_broadcast(self.lookup()))
-
-    def small_overrides(self) -> bool:
-        return self.memo("small_overrides", lambda: fits_broadcast(self.overrides()))
-
-    # grids -------------------------------------------------------------------
     def air_grid(self) -> DataFrame:
         return P.air_quality_panel(
-            self.tables.air, self.lookup(), self.pollutants(), summary=self.air_summary(), small_lookup=self.small_lookup()
+            self.tables.air, self.lookup(), self.pollutants(), summary=self.air_summary()
         )
 
     def release_grid(self, snap: str = "trunc") -> DataFrame:
@@ -101,11 +97,10 @@ class StudyRun:
     def incidence_grid(self) -> DataFrame:
         return P.incidence_panel(
             self.tables.incidence, self.overrides(), self.lookup(), self.sites(),
-            small_lookup=self.small_lookup(), small_overrides=self.small_overrides(),
         )
 
     def life_grid(self) -> DataFrame:
-        return P.life_expectancy_grid(self.tables.life, self.lookup(), small_lookup=self.small_lookup())
+        return P.life_expectancy_grid(self.tables.life, self.lookup())
 
     # shared, materialised tables ---------------------------------------------
     def panel(self) -> DataFrame:
@@ -133,21 +128,28 @@ class StudyRun:
         )
 
 
-_RUNS: dict[tuple[str, str], StudyRun] = {}
+_RUNS: dict[tuple, tuple[tuple, StudyRun]] = {}
 _RUNS_LOCK = threading.Lock()
 
 
+def feed_state(spark: SparkSession, root: str) -> tuple:
+    """Number, total size and newest change of the files behind the feed tables; reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(root, t) for t in FEEDS])
+    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime"), F.sum(F.xxhash64("path", "length").cast("decimal(38,0)"))).first())
+
+
 def study(spark: SparkSession, root: str, panel_path: str | None = None) -> StudyRun:
-    """The run for ``root`` in this Spark application, created on first use.
+    """The run for ``root`` in this Spark application, created on first use and whenever the feeds change.
 
     With ``panel_path`` the merged panel is loaded from there when saved, else built and saved.
     """
     key = (spark.sparkContext.applicationId, root.rstrip("/"), panel_path)
+    state = feed_state(spark, root)
     with _RUNS_LOCK:
-        run = _RUNS.get(key)
-        if run is None or run.spark is not spark:
+        known, run = _RUNS.get(key, (None, None))
+        if run is None or run.spark is not spark or known != state:
             run = StudyRun(spark, root, panel_path)
-            _RUNS[key] = run
+            _RUNS[key] = (state, run)
         return run
 
 

@@ -105,7 +105,7 @@ class OutcomeRun:
             vec = vec.select(*P.KEYS, "is_test", "features", *self.labels.values())
             n = split.count()
             width = len(self.features) + len(self.targets)
-            parts = max(1, min(4096, math.ceil(n * max(1, width // 100) / ROWS_PER_PARTITION)))
+            parts = max(1, math.ceil(n * max(1, width // 100) / ROWS_PER_PARTITION))
             return materialize(self.run.spark, vec.repartition(parts, *P.CELL), "design")
 
         return self.run.memo(("design", self.design_key), build)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.functions.names import c
@@ -165,7 +165,7 @@ def air_county_means(summary: DataFrame, pollutants: Sequence[str]) -> DataFrame
 
 def air_quality_panel(
     air: DataFrame, lookup: DataFrame, pollutants: Sequence[str] | None = None, cell_agg: str = "sum",
-    summary: DataFrame | None = None, small_lookup: bool | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Daily county index -> per cell-year: summed county means of the index and pollutant shares.
 
@@ -178,7 +178,6 @@ def air_quality_panel(
     means = air_county_means(summary, pollutants)
     located = geocode_lookup(
         means.withColumn("__key", place_key(F.col("state_name"), F.col("county_name"))), "__key", lookup,
-        small=small_lookup,
     )
     cells = _snap(located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "round")
     cols = ["aqi"] + [f"defining_{v}" for v in pollutants]
@@ -196,8 +195,16 @@ def present_measures(releases: DataFrame) -> list[str]:
     return [m for m in RELEASE_MEASURES if release_table_column(m) in releases.columns]
 
 
+def _null_mask(measures: Sequence[str]) -> Column:
+    """One number whose bit i says that some row lacks measure i; keeps the aggregation narrow enough for generated code."""
+    bits = F.lit(0).cast("long")
+    for i, m in enumerate(measures):
+        bits = bits.bitwiseOR(F.when(c(m).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
+    return F.bit_or(bits).alias("null_mask")
+
+
 def release_summary(releases: DataFrame, snap: str = "trunc") -> DataFrame:
-    """Per (year, lat, lon, industry_sector) after snapping: rows, measure sums and null counts."""
+    """Per (year, lat, lon, industry_sector) after snapping: rows, measure sums and a mask of measures with nulls."""
     measures = present_measures(releases)
     rows = releases.select(
         F.col("year").cast("int").alias("year"),
@@ -209,7 +216,7 @@ def release_summary(releases: DataFrame, snap: str = "trunc") -> DataFrame:
     return _snap(rows, snap).groupBy("year", "lat", "lon", "industry_sector").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(c(m)).alias(m) for m in measures],
-        *[F.count_if(c(m).isNull()).alias(f"null_{m}") for m in measures],
+        _null_mask(measures),
     )
 
 
@@ -222,10 +229,11 @@ def release_schema(summary: DataFrame) -> tuple[list[str], list[str]]:
     row = summary.agg(
         F.sort_array(F.collect_set("industry_sector")).alias("values"),
         *[F.sum(F.when(cond, F.col("n")).otherwise(0)).alias(k) for k, cond in key_nulls.items()],
-        *[F.sum(f"null_{m}").alias(f"null_{m}") for m in RELEASE_MEASURES if f"null_{m}" in summary.columns],
+        F.bit_or("null_mask").alias("null_mask"),
     ).first()
     _require({k: int(row[k] or 0) for k in RELEASE_REQUIRED}, "release_reports")
-    kept = [m for m in RELEASE_MEASURES if f"null_{m}" in summary.columns and int(row[f"null_{m}"] or 0) == 0]
+    present = [m for m in RELEASE_MEASURES if m in summary.columns]
+    kept = [m for i, m in enumerate(present) if not (row["null_mask"] or 0) >> i & 1]
     return list(row["values"]), kept
 
 
@@ -268,15 +276,15 @@ def incidence_sites(incidence: DataFrame) -> list[str]:
     return values
 
 
-def metro_keys(incidence: DataFrame, overrides: DataFrame, small_overrides: bool | None = None) -> DataFrame:
+def metro_keys(incidence: DataFrame, overrides: DataFrame) -> DataFrame:
     """Per distinct non-null ``msa``: its normalised ``metro_key`` and corrected ``lookup_key``."""
     metros = incidence.select("msa").where(F.col("msa").isNotNull()).distinct()
     keyed = metros.withColumn("metro_key", normalize_metro(F.col("msa")))
-    return apply_overrides(keyed, "metro_key", overrides, "lookup_key", small=small_overrides)
+    return apply_overrides(keyed, "metro_key", overrides, "lookup_key")
 
 
 def incidence_rows(
-    incidence: DataFrame, overrides: DataFrame, sites: Sequence[str], small_overrides: bool | None = None
+    incidence: DataFrame, overrides: DataFrame, sites: Sequence[str]
 ) -> DataFrame:
     """Complete incidence rows with their lookup key and count-weighted site columns.
 
@@ -295,7 +303,7 @@ def incidence_rows(
     )
     # The metro key is a column expression of the row, so only the small corrections map is joined.
     keyed = weighted.withColumn("metro_key", normalize_metro(F.col("msa")))
-    rows = apply_overrides(keyed, "metro_key", overrides, "lookup_key", small=small_overrides).drop("metro_key")
+    rows = apply_overrides(keyed, "metro_key", overrides, "lookup_key").drop("metro_key")
     cols = ["year", "lookup_key", "population", "age-adjusted_rate"] + [f"cancer_{s}" for s in sites]
     return drop_null_rows(rows, cols)
 
@@ -306,16 +314,14 @@ def incidence_panel(
     lookup: DataFrame,
     sites: Sequence[str] | None = None,
     cell_agg: str = "sum",
-    small_lookup: bool | None = None,
-    small_overrides: bool | None = None,
 ) -> DataFrame:
     """Metro x site x year -> per cell-year: population, age-adjusted rate and cases per site.
 
     Every metro-site row adds its population and rate to its cell, as the study does.
     """
     sites = list(sites) if sites is not None else incidence_sites(incidence)
-    rows = incidence_rows(incidence, overrides, sites, small_overrides)
-    located = geocode_lookup(rows, "lookup_key", lookup, how="inner", small=small_lookup)
+    rows = incidence_rows(incidence, overrides, sites)
+    located = geocode_lookup(rows, "lookup_key", lookup, how="inner")
     cells = _snap(located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "round")
     cols = ["population", "age-adjusted_rate"] + [f"cancer_{s}" for s in sites]
     return _cell_agg(cells, KEYS, cols, cell_agg)
@@ -343,11 +349,11 @@ def life_county_means(life: DataFrame) -> DataFrame:
 
 
 def life_expectancy_grid(
-    life: DataFrame, lookup: DataFrame, cell_agg: str = "sum", small_lookup: bool | None = None
+    life: DataFrame, lookup: DataFrame, cell_agg: str = "sum"
 ) -> DataFrame:
     """Census tracts -> per cell: summed county means of expectancy and of the band limits."""
     means = life_county_means(life).withColumn("__key", place_key(F.col("state"), F.col("county")))
-    located = geocode_lookup(means, "__key", lookup, how="inner", small=small_lookup)
+    located = geocode_lookup(means, "__key", lookup, how="inner")
     cells = _snap(located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "round")
     return _cell_agg(cells, CELL, LIFE_COLUMNS, cell_agg)
 

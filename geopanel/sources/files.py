@@ -7,11 +7,11 @@ the merged panel, the refreshed gazetteer and the list of places that could not
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from geopanel.functions.names import c
 from geopanel.functions.scalar import strip_all, unpack_coordinates
@@ -55,7 +55,7 @@ def scan_csv_dir(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
         header = tuple(spark.read.option("header", True).option("sep", sep).csv(path).columns)
         groups.setdefault(header, []).append(path)
     parts = [
-        spark.read.option("header", True).option("sep", sep).option("escape", '"').csv(paths)
+        spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True).csv(paths)
         for paths in groups.values()
     ]
     out = parts[0]
@@ -67,7 +67,7 @@ def scan_csv_dir(spark: SparkSession, folder: str, sep: str = ",") -> DataFrame:
 def scan_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read one delimited file with a header; values are strings, missing tokens null."""
     return _missing_to_null(
-        spark.read.option("header", True).option("sep", sep).option("escape", '"').csv(path)
+        spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True).csv(path)
     )
 
 
@@ -124,18 +124,25 @@ def sink_rejects(queries: DataFrame, path: str, column: str = "query") -> None:
 def load_or_build(
     spark: SparkSession, path: str | None, build: Callable[[], DataFrame], save: bool = False
 ) -> DataFrame:
-    """Return the saved panel at ``path`` when it exists, otherwise build it.
+    """Return the panel saved below ``path`` when there is one, otherwise build it.
 
-    With ``save`` the freshly built panel is written to ``path`` as Parquet (one write per run) and
-    read back, so later jobs start from the stored table instead of the whole lineage.
+    With ``save`` the freshly built panel is written as a new version below ``path`` and read back, so later jobs
+    start from the stored table. Only versions whose write was completed count, the newest first; what an
+    interrupted run left is passed over.
     """
-    if path:
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:
-            pass
+    saved = _newest_version(spark, path) if path else None
+    if saved:
+        return spark.read.parquet(saved)
     panel = build()
     if path and save:
-        panel.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+        version = f"{path.rstrip('/')}/version-{time.time_ns()}"
+        panel.write.mode("errorifexists").parquet(version)
+        return spark.read.parquet(version)
     return panel
+
+
+def _newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version below ``path``."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(marks)
+    return max((f.getPath().getParent().toString() for f in found or ()), default=None)
