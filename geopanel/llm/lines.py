@@ -2,14 +2,16 @@
 
 Each document is a sequence of line ids. Prefix doubling names the first 1, 2, 4, ... lines of every suffix: the name
 of a longer prefix is made from the names of its halves, so two suffixes carry the same name exactly when they start
-with the same lines. Suffixes that share a name form one interval of the corpus's suffix array, with at least that
-prefix in common; all but the earliest are copies. A prefix counts as a passage at the step at which it becomes long
-enough, and overlapping passages together cover the maximal repeated run. Only DataFrame functions are used.
+with the same lines. Two overlapping prefixes name a run of any other length. Of each place, the shortest runs that are
+long enough and start or end there are compared: together they cover every longer run, so equal names among them find
+all lines of every maximal repeated run. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.session import ensure_adaptive, materialize
@@ -18,42 +20,66 @@ from geopanel.sources.tables import read_table
 MIN_CHARS = 120
 
 
-def _names(*parts: Column | str) -> tuple[Column, Column]:
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _names(x: Column, y: Column) -> tuple[Column, Column]:
     """Two independent 64-bit hashes, so that chance collisions stay out of reach for any corpus."""
-    return F.xxhash64(*parts), F.xxhash64(F.lit(1), *parts)
+    return F.xxhash64(x["a"], y["a"]).alias("a"), F.xxhash64(F.lit(1), x["b"], y["b"]).alias("b")
 
 
-def _passages(documents: DataFrame, min_chars: int) -> DataFrame:
-    """Runs of 1, 2, 4, ... lines that have ``min_chars`` characters while one of their halves has not.
+def _doubled(text: Column | str, min_chars: int) -> Column:
+    """For 1, 2, 4, ... lines, the run from each line on (null past the end), as far as any has under ``min_chars``."""
 
-    One row per run: document, first line, length in lines and name.
-    """
-    lines = documents.select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    a, b = _names("content")
-    ranked = lines.select("doc_id", "text_id", "line", (F.length("content") + 1).alias("size0"), a.alias("a0"), b.alias("b0"))
-    # repeated rows of a document give the same lines; one copy of each is enough
-    ranked = ranked.repartition("doc_id", "text_id").dropDuplicates(["doc_id", "text_id", "line"])
-    suffix = Window.partitionBy("doc_id", "text_id").orderBy("line")
-    runs = [F.when(F.col("size0") >= min_chars, F.struct(F.lit(1).alias("n"), F.col("a0").alias("a"), F.col("b0").alias("b")))]
-    for level in range((min_chars - 1).bit_length()):
-        half = 1 << level
-        size, a, b = (F.col(f"{c}{level}") for c in ("size", "a", "b"))
-        ranked = ranked.select("*", *(F.lead(c, half).over(suffix).alias(f"next_{n}") for c, n in ((size, "size"), (a, "a"), (b, "b"))))
-        ranked = ranked.select(
-            *(c for c in ranked.columns if not c.startswith("next_")),
-            (size + F.col("next_size")).alias(f"size{level + 1}"), F.least(size, F.col("next_size")).alias(f"half{level + 1}"),
-            F.xxhash64(a, "next_a").alias(f"a{level + 1}"), F.xxhash64(F.lit(1), b, "next_b").alias(f"b{level + 1}"),
-        )
-        grown = (F.col(f"size{level + 1}") >= min_chars) & (F.col(f"half{level + 1}") < min_chars)
-        runs.append(F.when(grown, F.struct(F.lit(2 * half).alias("n"), F.col(f"a{level + 1}").alias("a"), F.col(f"b{level + 1}").alias("b"))))
-    return ranked.select("doc_id", "text_id", "line", F.explode(F.array_compact(F.array(*runs))).alias("run")).select("doc_id", "text_id", "line", "run.*")
+    def double(levels: Column, half: Column) -> Column:
+        last = F.element_at(levels, -1)
+        pairs = F.zip_with(last, F.slice(last, half + 1, F.size(last)), lambda x, y: F.when(y.isNotNull(), F.struct((x["n"] + y["n"]).alias("n"), (x["size"] + y["size"]).alias("size"), *_names(x, y))))
+        return F.when(F.exists(last, lambda x: x["size"] < min_chars), F.concat(levels, F.array(pairs))).otherwise(levels)
+
+    single = F.transform(F.split(text, "\n"), lambda c: F.struct(F.lit(1).alias("n"), (F.length(c) + 1).alias("size"), F.xxhash64(c).alias("a"), F.xxhash64(F.lit(1), c).alias("b")))
+    return F.aggregate(F.array(*(F.lit(1 << k) for k in range(min_chars.bit_length()))), F.array(single), double)
+
+
+def _shortest(levels: Column, min_chars: int) -> Column:
+    """The shortest runs with ``min_chars`` characters that start or end at each line."""
+
+    def extend(short: Column, level: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            more = F.get(level, i + s["n"])
+            return F.when(s["size"] + more["size"] < min_chars, F.struct((s["n"] + more["n"]).alias("n"), (s["size"] + more["size"]).alias("size"))).otherwise(s)
+
+        return F.transform(short, step)
+
+    def name(i: Column, n: Column) -> Column:
+        level = F.get(levels, F.length(F.bin(n)) - 1)
+        return _bind(F.get(level, i), lambda x: _bind(F.get(level, i + n - x["n"]), lambda y: F.struct(i.alias("line"), n.alias("n"), *_names(x, y))))
+
+    def runs(short: Column) -> Column:
+        # short[i] lines from i on stay below the limit: one more is the shortest run that starts at i. Up to where
+        # the next line's shortest run ends, i is also the latest start of a run that is long enough.
+        def start(s: Column, i: Column) -> Column:
+            most = F.greatest(s["n"], F.coalesce(F.get(short, i + 1)["n"], F.lit(0)))
+            return F.when(i + s["n"] < F.size(short), F.transform(F.sequence(s["n"] + 1, most + 1), lambda n: name(i, n)))
+
+        return F.flatten(F.filter(F.transform(short, start), lambda r: r.isNotNull()))
+
+    none = F.transform(F.get(levels, F.lit(0)), lambda _: F.struct(F.lit(0).alias("n"), F.lit(0).alias("size")))
+    return _bind(F.aggregate(F.reverse(levels), none, extend), runs)
+
+
+def _passages(documents: DataFrame, min_chars: int) -> DataFrame:
+    """One row per shortest run: document, first line, length in lines and name."""
+    runs = _bind(_doubled("text", min_chars), lambda levels: _shortest(levels, min_chars))
+    return documents.select("doc_id", "text_id", F.explode(runs).alias("run")).select("doc_id", "text_id", "run.*")
 
 
 def drop_repeated_runs(spark: SparkSession, documents: DataFrame, min_chars: int = MIN_CHARS, counts: bool = True) -> DataFrame:
     """Every document row with the lines that do not repeat an earlier run.
 
-    A repeated run is found when it holds 1, 2, 4, ... lines with ``min_chars`` characters, line breaks included;
-    one of twice that length nearly always does. Its earliest copy by ``doc_id`` and line stays (null ids first). Rows that repeat an id and its text are one document: they lose the same
+    Every repeated run of whole lines with ``min_chars`` characters, line breaks included, is found. Its earliest copy by
+    ``doc_id`` and line stays (null ids first). Rows that repeat an id and its text are one document: they lose the same
     lines. A null text has no lines and stays null. Only ``doc_id`` and ``text`` are used; other columns are kept. With
     ``counts``, ``n_lines`` (before) and ``n_removed`` are added, or replace columns of those names.
     """

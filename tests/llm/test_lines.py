@@ -12,21 +12,20 @@ from geopanel.sources.tables import read_table
 
 
 def without_repeats(documents, min_chars):
-    """Remove all runs of 1, 2, 4, ... lines that just became long enough and also start earlier."""
+    """Remove all runs of any number of lines that are long enough and also start earlier."""
     order = sorted({(i is not None, i or 0, t) for i, t in documents if t is not None})
     split = [t.split("\n") for *_, t in order]
     seen, gone = set(), set()
     for d, own in enumerate(split):
         for i in range(len(own)):
-            n = 1
-            while i + n <= len(own):
-                run = own[i : i + n]
-                halves = (run[: n // 2], run[n // 2 :]) if n > 1 else ((),)
-                if sum(map(len, run)) + n >= min_chars > min(sum(map(len, h)) + len(h) for h in halves):
-                    if tuple(run) in seen:
-                        gone |= {(d, k) for k in range(i, i + n)}
-                    seen.add(tuple(run))
-                n *= 2
+            size = 0
+            for end in range(i, len(own)):
+                size += len(own[end]) + 1
+                if size >= min_chars:
+                    run = hash(tuple(own[i : end + 1]))
+                    if run in seen:
+                        gone |= {(d, k) for k in range(i, end + 1)}
+                    seen.add(run)
     return {order[d]: "\n".join(x for k, x in enumerate(own) if (d, k) not in gone) for d, own in enumerate(split)}
 
 
@@ -48,6 +47,14 @@ def test_random_lines_match_brute_force(spark):
         compare(spark, documents, min_chars)
 
 
+def test_runs_of_three_lines_and_their_last_lines(spark):
+    shared = [["a" * 48, "b" * 43, "c" * 73], ["d" * 197, "e" * 33, "f" * 58]]
+    texts = ["\n".join([f"before {i}", *run, f"after {i}"]) for i, run in enumerate(shared * 2)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in lines.drop_repeated_runs(spark, documents).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: "before 2\nafter 2", 3: "before 3\nafter 3"}
+
+
 def test_odd_documents_and_tables(spark, odd_documents, data_dir):
     compare(spark, odd_documents, 10)
     assert lines.drop_repeated_runs(spark, odd_documents.limit(0)).count() == 0
