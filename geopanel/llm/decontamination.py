@@ -1,7 +1,8 @@
 """Search for benchmark items in documents, allowing for changed, missing and added words.
 
-Every window as long as an item is compared with it by word edit distance. A random-walk embedding turns edits into
-differing positions, and hashes of a few sampled positions, repeated until the target recall is reached, propose
+An item is compared with the words from every place of a document on, by word edit distance; the window may end
+wherever the distance is least, up to the allowed number of words before or beyond the item's length. A random-walk
+embedding turns edits into differing positions, and hashes of a few sampled positions, repeated until the target recall is reached, propose
 pairs of window and item; an exact edit distance then decides. Windows that share too few word pairs with any item
 to be within the distance are passed over first, which loses no match.
 """
@@ -59,15 +60,15 @@ def signatures(words: np.ndarray) -> Iterator[np.ndarray]:
             yield key
 
 
-def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Word edit distance of each row of ``a`` to the same row of ``b``."""
+def prefix_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Word edit distance of each row of ``a`` to the first 0, 1, 2, ... words of the same row of ``b``."""
     steps = np.arange(b.shape[1] + 1)
     row = np.tile(steps, (len(a), 1))
     for i in range(a.shape[1]):
         new = row + 1
         new[:, 1:] = np.minimum(new[:, 1:], row[:, :-1] + (a[:, i : i + 1] != b))
         row = np.minimum.accumulate(new - steps, axis=1) + steps
-    return row[:, -1]
+    return row
 
 
 @dataclass(frozen=True)
@@ -120,23 +121,24 @@ def _matches(items: ItemSet, words: np.ndarray, doc: np.ndarray) -> Iterator[tup
     rare = ~common[number]
     at, number = at[rare] - 1, number[rare]
     for size, (ids, wanted) in items.by_size.items():
-        if size > len(words):
+        if size - _allowed(size) > len(words):
             continue
-        needed = size - 1 - 2 * _allowed(size)
+        needed = size - 1 - 2 * _allowed(size)  # an edit breaks two of the item's pairs at most
+        reach = size + _allowed(size)
         # a match shares the needed pairs; those beyond the item's common pairs must be rare ones
         least = needed - common[items.numbers[size]].sum(axis=1)
         telling = least >= MIN_RARE
         if telling.any():
-            starts = _dense(at, number, items.numbers[size], np.where(telling, least, size), len(words))
+            starts = _dense(at, number, items.numbers[size], np.where(telling, least, reach), reach, len(words))
             yield from _near_items(words, doc, ids[telling], wanted[telling], items.keys[size][telling], starts)
         if not telling.all():
-            starts = np.flatnonzero(shared[size - 1 : len(words)] - shared[: len(words) - size + 1] >= needed)
+            ends = np.minimum(np.arange(len(words)) + reach - 1, len(words))
+            starts = np.flatnonzero(shared[ends] - shared[:-1] >= needed)
             yield from _near_items(words, doc, ids[~telling], wanted[~telling], items.keys[size][~telling], starts)
 
 
-def _dense(at: np.ndarray, number: np.ndarray, pairs: np.ndarray, least: np.ndarray, n_words: int) -> np.ndarray:
-    """First words of the windows that hold ``least`` of one item's rare pairs."""
-    size = pairs.shape[1] + 1
+def _dense(at: np.ndarray, number: np.ndarray, pairs: np.ndarray, least: np.ndarray, reach: int, n_words: int) -> np.ndarray:
+    """First words of the windows of ``reach`` words that hold ``least`` of one item's rare pairs."""
     order = np.argsort(pairs, axis=None, kind="stable")
     known, owner = pairs.ravel()[order], order // pairs.shape[1]
     left, right = np.searchsorted(known, number, side="left"), np.searchsorted(known, number, side="right")
@@ -147,26 +149,30 @@ def _dense(at: np.ndarray, number: np.ndarray, pairs: np.ndarray, least: np.ndar
     last = np.arange(len(votes)) + least[item] - 1
     first = np.flatnonzero(last < len(votes))
     last = last[first]
-    close = (item[first] == item[last]) & (place[last] - place[first] <= size - 2)
+    close = (item[first] == item[last]) & (place[last] - place[first] <= reach - 2)
     cover = np.zeros(n_words + 1, dtype=np.int64)
-    np.add.at(cover, np.maximum(place[last[close]] + 2 - size, 0), 1)
+    np.add.at(cover, np.maximum(place[last[close]] + 2 - reach, 0), 1)
     np.add.at(cover, place[first[close]] + 1, -1)
-    starts = np.flatnonzero(np.cumsum(cover) > 0)
-    return starts[starts + size <= n_words]
+    return np.flatnonzero(np.cumsum(cover) > 0)
 
 
 def _near_items(
     words: np.ndarray, doc: np.ndarray, ids: np.ndarray, wanted: np.ndarray, keys: np.ndarray, starts: np.ndarray
 ) -> Iterator[tuple[int, int, int, int, int]]:
-    """Matches of equally long items among the windows that begin at ``starts``."""
+    """Matches of items of one length among the windows that begin at ``starts``."""
     size = wanted.shape[1]
+    allowed = _allowed(size)
+    starts = starts[starts + size - allowed <= len(words)]
     if len(starts):
-        starts = starts[doc[starts] == doc[starts + size - 1]]
+        starts = starts[doc[starts] == doc[starts + size - allowed - 1]]
         for part in range(0, len(starts), 20_000):
             some = starts[part : part + 20_000]
-            found = words[some[:, None] + np.arange(size)]
+            place = some[:, None] + np.arange(size + allowed)
+            inside = np.minimum(place, len(words) - 1)
+            # past the document's end stand zeros, which equal no word
+            found = np.where((place < len(words)) & (doc[inside] == doc[some][:, None]), words[inside], np.uint64(0))
             proposed = [np.empty(0, dtype=np.int64)]
-            for key, item_key in zip(signatures(found), keys.T, strict=True):
+            for key, item_key in zip(signatures(found[:, :size]), keys.T, strict=True):
                 order = np.argsort(item_key, kind="stable")
                 left, right = (np.searchsorted(item_key[order], key, side=s) for s in ("left", "right"))
                 window = np.repeat(np.arange(len(some)), right - left)
@@ -175,9 +181,12 @@ def _near_items(
             pairs = np.unique(np.concatenate(proposed))
             for chunk in range(0, len(pairs), 20_000):
                 window, item = np.divmod(pairs[chunk : chunk + 20_000], len(ids))
-                distance = edit_distances(found[window], wanted[item])
-                for k in np.flatnonzero(distance <= _allowed(size)):
-                    yield int(doc[some[window[k]]]), int(ids[item[k]]), int(some[window[k]]), size, int(distance[k])
+                distances = prefix_distances(wanted[item], found[window])
+                # of equally near ends, the one closest to the item's length
+                length = np.argmin(distances * (2 * size) + np.abs(np.arange(size + allowed + 1) - size), axis=1)
+                distance = distances[np.arange(len(length)), length]
+                for k in np.flatnonzero(distance <= allowed):
+                    yield int(doc[some[window[k]]]), int(ids[item[k]]), int(some[window[k]]), int(length[k]), int(distance[k])
 
 
 def _leaks(items: ItemSet, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:

@@ -19,10 +19,26 @@ def plain_distance(a, b):
     return row[-1]
 
 
-def test_edit_distances():
+def test_distances_to_every_prefix():
     rng = np.random.default_rng(1)
-    a, b = rng.integers(0, 4, (50, 9)), rng.integers(0, 4, (50, 9))
-    assert d.edit_distances(a, b).tolist() == [plain_distance(x, y) for x, y in zip(a, b, strict=True)]
+    a, b = rng.integers(0, 4, (50, 9)), rng.integers(0, 4, (50, 11))
+    assert d.prefix_distances(a, b).tolist() == [[plain_distance(x, y[:n]) for n in range(12)] for x, y in zip(a, b, strict=True)]
+
+
+def test_removed_and_inserted_words_count_once(spark, data_dir):
+    items = [(r.item_id, r.text.split()) for r in read_table(spark, f"{data_dir}/sf0.1", "benchmark").collect()]
+    items = [(i, words) for i, words in items if len(words) >= 25][:40]
+    rows, truth = [], set()
+    for item, words in items:
+        half = len(words) // 2
+        added = [f"new{c}" for c in "abcde"]  # five edits are allowed from 25 words on
+        for edits, text in ((1, words[:half] + words[half + 1 :]), (1, words[1:]), (5, words[:half] + added + words[half:]), (5, words[: half - 3] + words[half + 2 :])):
+            truth.add((len(rows), item, edits, len(text)))
+            rows.append((len(rows), " ".join(text)))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.distance, r.n_words) for r in d.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert len({x[:3] for x in found} & {x[:3] for x in truth}) / len(truth) > 0.98
+    assert {x for x in truth if x[2] == 1 and x[0] % 4 == 0} <= found
 
 
 def test_edited_items_are_found_and_clean_documents_stay(spark, data_dir):
