@@ -23,10 +23,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
-# Elements and class, id or role words of page furniture.
-FURNITURE_TAGS = frozenset(
-    "head nav header footer aside form button select textarea script style noscript template iframe svg dialog menu title".split()
-)
+# Elements that never hold an article, and elements and class, id or role names of page furniture. Furniture that holds
+# most of the page's text is a wrapper and stays, unless its name says that readers wrote it.
+NEVER_TEXT = frozenset("head nav button select textarea script style noscript template iframe svg title".split())
+FURNITURE_TAGS = frozenset("header footer aside form dialog menu".split())
+READER_WORDS = frozenset("comment comments disqus replies reply".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disclaimer disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo replies "
@@ -44,11 +45,28 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.furniture = ["body"], [-1], [False]
+        self.tags, self.parents = ["body"], [-1]
+        self.never, self.maybe = [False], [False]  # surely furniture; furniture unless it wraps the page
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
         self.feed(html)
         self.close()
+        self.furniture = self._furniture()
+
+    def _furniture(self) -> list[bool]:
+        """Which elements are furniture or lie in it."""
+        n = len(self.tags)
+        skipped, text, furniture = [False] * n, [0] * n, [False] * n
+        for i in range(1, n):
+            skipped[i] = skipped[self.parents[i]] or self.never[i] or self.tags[i] == "a"
+        for i, piece in self.pieces:
+            if not skipped[i]:
+                text[i] += len(piece) - piece.count(" ")
+        for i in range(n - 1, 0, -1):
+            text[self.parents[i]] += text[i]
+        for i in range(1, n):
+            furniture[i] = furniture[self.parents[i]] or self.never[i] or (self.maybe[i] and 2 * text[i] <= text[0])
+        return furniture
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -57,11 +75,14 @@ class _Page(HTMLParser):
             self._end("p", SCOPES)
         while tag in CLOSED_BY.get(self.tags[self.open[-1]], ()):
             self.open.pop()
-        names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in _WORDS.findall(v.lower())}
+        # a name counts as a whole: "cookie-notice" is furniture, "has-sidebar" is not
+        names = [set(_WORDS.findall(name)) for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split()]
+        names = [words for words in names if words and words <= FURNITURE_WORDS] if tag not in ("main", "article") else []
         parent = self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.furniture.append(self.furniture[parent] or tag in FURNITURE_TAGS or bool(names & FURNITURE_WORDS))
+        self.never.append(tag in NEVER_TEXT or any(words & READER_WORDS for words in names))
+        self.maybe.append(tag in FURNITURE_TAGS or bool(names))
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
         elif tag == "br":
@@ -94,7 +115,7 @@ def _density(chars: int, tags: int, link_chars: int, link_tags: int, link_share:
 def main_text(html: str | None) -> str:
     """The article of a page: one line per block, without markup or page furniture; empty if there is none.
 
-    Elements that are furniture by tag or by name are left out first. White space inside a block becomes one space.
+    Elements that are furniture by tag or by name are left out first, except those that wrap the page. White space inside a block becomes one space.
     """
     page = _Page(html or "")
     n = len(page.tags)

@@ -28,6 +28,18 @@ def test_only_the_story_is_left(layout):
     assert maintext.main_text(AROUND % (layout % STORY)) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='content-sidebar-wrap'>%s</div>", "<main class='has-sidebar'>%s</main>", "<article class='no-comments'>%s</article>",
+        "<article class='sponsored'>%s</article>", "<div id=search>%s</div>", "<form><input><select><option>No</select><div>%s</div><button>Send</button></form>",
+    ],
+)
+def test_wrappers_named_like_furniture_keep_their_text(layout):
+    page = "<body><nav><a href=1>Home</a></nav>%s<div class=sidebar>Also read</div><div id=comments>" + "A reader's long opinion. " * 3 + "</div></body>"
+    assert maintext.main_text(page % (layout % STORY)) == STORY_TEXT
+
+
 def test_odd_pages():
     assert [maintext.main_text(h) for h in (None, "", "<p></p>", "<nav>x</nav>")] == [""] * 4
     assert maintext.main_text("no markup  at all") == "no markup at all"
