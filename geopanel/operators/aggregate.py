@@ -32,11 +32,6 @@ def group_mean(df: DataFrame, keys: Sequence[str], cols: Sequence[str] | None =
     return df.groupBy(*[c(k) for k in keys]).agg(*[F.avg(c(n)).alias(n) for n in cols])
 
 
-def collapse_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Average rows sharing a key (keeps every key once, unlike ``dropDuplicates``)."""
-    return group_mean(df, keys)
-
-
 def cell_totals(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Sum each column over the years of a cell."""
     return group_sum(df, ["lat", "lon"], cols)
@@ -45,8 +40,3 @@ def cell_totals(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 def cell_means(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Mean of each column over the years of a cell."""
     return group_mean(df, ["lat", "lon"], cols)
-
-
-def distinct_places(df: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null place keys as ``query``."""
-    return df.select(c(key).alias("query")).where(F.col("query").isNotNull()).distinct()

@@ -82,11 +82,6 @@ def max_abs(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     return out
 
 
-def scale_by(cols: Sequence[str], scales: dict[str, float]) -> list[Column]:
-    """Each column divided by its scale, keeping its name."""
-    return [(c(n).cast("double") / F.lit(scales[n])).alias(n) for n in cols]
-
-
 def jitter(x: Column, sigma: float, seed: int, tag: str, keys: Sequence[str]) -> Column:
     """``x + sigma * z`` with ``z`` a seeded standard normal draw per (row key, tag)."""
     return x + F.lit(float(sigma)) * seeded_normal(seed, tag, *[c(k) for k in keys])

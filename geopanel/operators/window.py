@@ -1,79 +1,42 @@
 """Moving averages over each series of a panel (one series per cell, in year order).
 
-The value columns are turned into ``(column index, value)`` pairs per row, so every moving average
-of every column is the same few window aggregates over series keyed by (cell, column). The frame
-runs from the start of the series to the current row. The data is hash-partitioned by the series
-key once; that partitioning also serves the per-column windows and the regrouping into wide rows,
-so the whole feature block costs a single shuffle however many columns it has.
+The rows are partitioned by series and sorted once. Each task then goes through its rows in order and carries one running
+average per column and lag, so every earlier row counts, however long the series, and no series has to fit into memory.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from geopanel.functions.names import c, quote
+from geopanel.functions.names import c, safe_aliases
 
-# Weights are powers of g = (1 + i) / i counted from the start of a block of rows; blocks are short
-# enough that g ** block_size stays far inside double range (exp(300)).
-_MAX_LOG_WEIGHT = 300.0
 
+def running_means(keys: Sequence, values: np.ndarray, decay: np.ndarray, least: np.ndarray, carried: list) -> np.ndarray:
+    """Means of ``values`` (rows by columns, NaN for missing) so far in each run of equal ``keys``, per lag.
 
-def ema_ratio(i: float) -> float:
-    """Decay ``r = i / (1 + i)``: centre of mass ``i`` (alpha = 1 / (1 + i))."""
-    return i / (1.0 + i)
-
-
-def block_size(i: float) -> int:
-    """Rows per weight block for ``ema<i>``: ``g ** block_size <= exp(300)``."""
-    return max(1, int(_MAX_LOG_WEIGHT / math.log((1.0 + i) / i)))
-
-
-def ema(x: Column, pos: Column, i: float, series: Sequence[Column]) -> Column:
-    """Exponentially weighted mean of ``x`` along each series, with adjusted weights.
-
-    ``y_t = sum_j r^(t-j) x_j / sum_j r^(t-j)`` over rows ``j <= t`` where ``x`` is non-null, with
-    ``r = i/(1+i)`` and ``t``, ``j`` row positions ``pos`` (from 0) in the series. Between non-null
-    rows both sums shrink by ``r`` per row, so ``y`` stays constant over null rows (a null row still
-    ages earlier rows) and is null before the first value. At a non-null row ``y`` is computed
-    exactly for any series length: positions fall into blocks of :func:`block_size` rows, sums
-    inside a block use weights ``g^offset`` (``g = 1/r``) that cannot overflow, and earlier blocks
-    enter through their totals scaled by ``r^block_size`` per block. Totals more than two blocks
-    back weigh less than ``exp(-600)`` against the row's own weight of one and vanish in double
-    precision. ``i = 0`` is the identity.
+    A row's weight shrinks by its lag's ``decay`` with each later row; a mean is NaN until ``least`` values were seen.
+    ``carried`` holds key, means, weights and counts at the end of the rows before, and is brought up to date.
     """
-    if i == 0:
-        return x.cast("double")
-    g = (1.0 + i) / i
-    size = block_size(i)
-    shrink = math.exp(-size * math.log(g))          # r ** size
-    blk = F.floor(pos / F.lit(size))
-    u = F.pow(F.lit(g), pos - blk * F.lit(size))
-    wx, wn = x * u, F.when(x.isNotNull(), u)
-    in_block = (
-        Window.partitionBy(*series, blk).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    by_block = Window.partitionBy(*series).orderBy(blk)
-
-    def carried(v: Column) -> Column:
-        back1 = F.coalesce(F.sum(v).over(by_block.rangeBetween(-1, -1)), F.lit(0.0))
-        back2 = F.coalesce(F.sum(v).over(by_block.rangeBetween(-2, -2)), F.lit(0.0))
-        return F.lit(shrink) * back1 + F.lit(shrink * shrink) * back2
-
-    at_value = F.when(
-        x.isNotNull(),
-        (carried(wx) + F.sum(wx).over(in_block)) / (carried(wn) + F.sum(wn).over(in_block)),
-    )
-    fill = Window.partitionBy(*series).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last(at_value, ignorenulls=True).over(fill)
-
-
-def expanding_mean(x: Column, i: int, frame) -> Column:
-    """Mean of all values so far; null until at least ``i`` values have been seen."""
-    return F.when(F.count(x).over(frame) >= i, F.avg(x).over(frame))
+    out = np.empty((len(decay), *values.shape))
+    key, mean, weight, seen = carried
+    for i, row in enumerate(values):
+        if mean is None or keys[i] != key:
+            key, mean = keys[i], np.full(out.shape[::2], np.nan)
+            weight, seen = np.zeros_like(mean), np.zeros(len(row))
+        there = ~np.isnan(row)
+        seen = seen + there
+        weight = weight * decay + there
+        with np.errstate(invalid="ignore", divide="ignore"):
+            moved = np.where(np.isnan(mean), row, mean + (row - mean) / weight)
+        mean = np.where(there, moved, mean)
+        out[:, i] = np.where(seen >= least, mean, np.nan)
+    carried[:] = key, mean, weight, seen
+    return out
 
 
 def moving_features(
@@ -86,41 +49,30 @@ def moving_features(
 ) -> DataFrame:
     """Append ``ema<i>_<col>`` (or ``sma<i>_<col>``) for every value column and every lag.
 
-    Base columns come first, then one block per lag. ``(by, order)`` must be unique. Value columns
-    are averaged as doubles.
-    """
-    by, value_cols = list(by), list(value_cols)
-    keys = by + [order]
-    extra = [n for n in df.columns if n not in keys and n not in value_cols]
-    pairs = df.repartition(*[c(b) for b in by]).select(
-        *[c(k) for k in keys], *[c(n) for n in extra],
-        F.posexplode(F.array(*[c(n).cast("double") for n in value_cols])).alias("__k", "__x"),
-    )
-    series = Window.partitionBy(*[c(b) for b in by], F.col("__k")).orderBy(c(order))
-    frame = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pos = F.row_number().over(series) - 1
-    x = F.col("__x")
-    staged = pairs.withColumn("__pos", pos)
-    if use_ema:
-        keys_of_series = [*[c(b) for b in by], F.col("__k")]
-        outs = [ema(x, F.col("__pos"), i, keys_of_series).alias(f"__m{j}") for j, i in enumerate(lags)]
-    else:
-        outs = [expanding_mean(x, int(i), frame).alias(f"__m{j}") for j, i in enumerate(lags)]
-    smoothed = staged.select(*[c(k) for k in keys], *[c(n) for n in extra], "__k", "__x", *outs)
-    fields = ["__k", "__x"] + [f"__m{j}" for j in range(len(lags))]
-    rows = smoothed.groupBy(*[c(k) for k in keys]).agg(
-        *[F.first(c(n)).alias(n) for n in extra],
-        F.sort_array(F.collect_list(F.struct(*fields))).alias("__a"),
-    )
-    kind = "ema" if use_ema else "sma"
-    base = {n: quote(n) for n in keys + extra}
-    exprs = [base[n] if n in base else f"__a[{value_cols.index(n)}].__x AS {quote(n)}" for n in df.columns]
-    for j, i in enumerate(lags):
-        exprs += [f"__a[{k}].__m{j} AS {quote(f'{kind}{i:g}_{n}')}" for k, n in enumerate(value_cols)]
-    return rows.selectExpr(*exprs)
-
+    ``ema<i>`` is the exponentially weighted mean with adjusted weights: ``sum_j r^(t-j) x_j / sum_j r^(t-j)`` over the
+    series' rows ``j <= t`` with a value, where ``r = i/(1+i)``. ``sma<i>`` is the plain mean of all values so far, null
+    until there are ``i``. A row without a value ages the earlier ones and repeats their mean; before the first value the
+    mean is null. NaN counts as missing.
 
-def sort_panel(df: DataFrame, keys: Sequence[str] = ("lat", "lon", "year")) -> DataFrame:
-    """Rows ordered by cell, then year. Only for presenting output: the moving averages order each
-    series inside its window and need no global sort."""
-    return df.orderBy(*[c(k) for k in keys])
+    Base columns come first, then one block per lag. ``(by, order)`` must be unique. Value columns are doubles.
+    """
+    value_cols = list(value_cols)
+    decay = np.array([[i / (1.0 + i) if use_ema else 1.0] for i in lags])
+    least = np.array([[1 if use_ema else i] for i in lags])
+    names = [f"{'ema' if use_ema else 'sma'}{i:g}_{n}" for i in lags for n in value_cols]
+    plain = safe_aliases([*df.columns, *names])  # rows cannot be handed to Python under names that hold a dot
+    rows = df.select(*[(c(n).cast("double") if n in value_cols else c(n)).alias(plain[n]) for n in df.columns])
+    series = [plain[b] for b in by]
+
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = [None, None, None, None]
+        for batch in batches:
+            keys = list(zip(*[batch.column(b).to_pylist() for b in series], strict=True))
+            values = np.column_stack([batch.column(plain[n]).to_numpy(zero_copy_only=False) for n in value_cols])
+            means = running_means(keys, values, decay, least, carried)
+            added = [pa.array(means[i, :, j], from_pandas=True) for i in range(len(lags)) for j in range(len(value_cols))]
+            yield pa.RecordBatch.from_arrays(batch.columns + added, names=list(plain.values()))
+
+    ordered = rows.repartition(*series).sortWithinPartitions(*series, plain[order])
+    schema = StructType(rows.schema.fields + [StructField(plain[n], DoubleType()) for n in names])
+    return ordered.mapInArrow(smooth, schema).toDF(*df.columns, *names)

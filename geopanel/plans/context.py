@@ -2,7 +2,7 @@
 
 Category lists are discovered once per run, and the merged panel and its moving-average features
 are written as Parquet tables to the session's shared work folder the first time a job needs
-them. Later jobs of the same session start from those files instead of re-reading the raw feeds,
+them. Later jobs start from those files instead of re-reading the raw feeds,
 and a lost executor recomputes from those files rather than from the raw feeds. The large feeds
 (air and releases) are read once into small summaries that serve both schema discovery and the
 grids.
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from geopanel.operators.window import moving_features
 from geopanel.plans import panel as P
-from geopanel.session import ensure_adaptive, materialize, work_dir
+from geopanel.session import ensure_adaptive, kept_path, materialize, work_dir
 from geopanel.sources.files import load_or_build
-from geopanel.sources.tables import table_path
+from geopanel.sources.tables import table_state
 
 EMA_LAGS = (1, 2, 3)
+#: Raised whenever the panel's columns or rules change, so that panels saved before are not used any more.
+PANEL_FORMAT = 1
 FEEDS = (
     "air_daily", "release_reports", "cancer_incidence", "life_tracts", "places", "geocoder_results", "metro_overrides",
 )
@@ -31,10 +33,12 @@ FEEDS = (
 class StudyRun:
     """Lazily built, memoised tables of one study over one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, panel_path: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, panel_path: str | None, state: tuple[str, ...]):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.panel_path = panel_path
+        self.panel_path = kept_path(spark, "panel", PANEL_FORMAT, *state)
+        if panel_path:
+            self.panel_path = f"{panel_path.rstrip('/')}/{self.panel_path.rsplit('/', 1)[1]}"
         ensure_adaptive(spark)
         work_dir(spark)
         self.tables = P.FeedTables.read(spark, self.root)
@@ -104,16 +108,11 @@ class StudyRun:
 
     # shared, materialised tables ---------------------------------------------
     def panel(self) -> DataFrame:
-        """The merged panel: read from ``panel_path`` when saved there, else built and written once."""
+        """The merged panel, from the copy saved for the present state of the feeds or else built and saved."""
         def build() -> DataFrame:
             return P.merged_panel(self.air_grid(), self.release_grid(), self.incidence_grid(), self.life_grid())
 
-        def load() -> DataFrame:
-            if self.panel_path:
-                return load_or_build(self.spark, self.panel_path, build, save=True)
-            return materialize(self.spark, build(), "panel")
-
-        return self.memo("panel", load)
+        return self.memo("panel", lambda: load_or_build(self.spark, self.panel_path, build, save=True))
 
     def value_columns(self) -> list[str]:
         return [n for n in self.panel().columns if n not in P.KEYS]
@@ -132,23 +131,18 @@ _RUNS: dict[tuple, tuple[tuple, StudyRun]] = {}
 _RUNS_LOCK = threading.Lock()
 
 
-def feed_state(spark: SparkSession, root: str) -> tuple:
-    """Number, total size and newest change of the files behind the feed tables; reads no content."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load([table_path(root, t) for t in FEEDS])
-    return tuple(files.agg(F.count("path"), F.sum("length"), F.max("modificationTime"), F.sum(F.xxhash64("path", "length").cast("decimal(38,0)"))).first())
-
-
 def study(spark: SparkSession, root: str, panel_path: str | None = None) -> StudyRun:
     """The run for ``root`` in this Spark application, created on first use and whenever the feeds change.
 
-    With ``panel_path`` the merged panel is loaded from there when saved, else built and saved.
+    The merged panel is saved below ``panel_path`` (default: the work folder) under a name that depends on the files of
+    the feeds. Later runs, other applications included, start from it until one of those files changes.
     """
     key = (spark.sparkContext.applicationId, root.rstrip("/"), panel_path)
-    state = feed_state(spark, root)
+    state = table_state(spark, root, FEEDS)
     with _RUNS_LOCK:
         known, run = _RUNS.get(key, (None, None))
         if run is None or run.spark is not spark or known != state:
-            run = StudyRun(spark, root, panel_path)
+            run = StudyRun(spark, root, panel_path, state)
             _RUNS[key] = (state, run)
         return run
 

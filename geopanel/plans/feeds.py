@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.functions.names import c
-from geopanel.functions.scalar import place_key, round_to_grid, truncate_to_int
+from geopanel.functions.scalar import normalize_metro, place_key, round_to_grid, truncate_to_int
 from geopanel.operators.clean import column_roles as roles_of
 from geopanel.operators import geo
 from geopanel.operators.window import moving_features
@@ -49,11 +52,23 @@ def life_expectancy_grid(spark: SparkSession, root: str, cache_path: str | None
 
 
 def load_or_build_panel(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """The merged panel saved at ``path`` when present there; otherwise built from the feeds (and
-    saved to ``path`` when one is given)."""
+    """The merged panel as saved below ``path`` (default: the work folder) for the present files of the feeds; without
+    such a save it is built and saved there."""
     return study(spark, root, path).panel()
 
 
+def save_panel(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Save the merged panel unless that was done for the present feeds, and list what is saved.
+
+    One row per saved ``column``: ``n_rows`` of the panel and the column's ``total``, 0 without rows. All values come
+    from the saved copy, which is used only if its write was completed.
+    """
+    panel = load_or_build_panel(spark, root, path)
+    totals = panel.agg(F.count(F.lit(1)).alias("n_rows"), *[F.sum(c(n).cast("double")).alias(f"t{i}") for i, n in enumerate(panel.columns)])
+    listed = F.array(*[F.struct(F.lit(n).alias("column"), F.coalesce(f"t{i}", F.lit(0.0)).alias("total")) for i, n in enumerate(panel.columns)])
+    return totals.select("n_rows", F.inline(listed)).select("column", "n_rows", "total")
+
+
 def merged_panel(spark: SparkSession, root: str) -> DataFrame:
     """Cell-years covered by all four feeds: keys and 122 measures."""
     return load_or_build_panel(spark, root)
@@ -64,6 +79,21 @@ def ema_features(spark: SparkSession, root: str) -> DataFrame:
     return study(spark, root).ema_features()
 
 
+def sma_features(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every measure of every panel row with its cumulative means ``sma1``, ``sma2`` and ``sma3`` in the cell.
+
+    ``sma<i>`` is the mean of all values up to the row's year and null while there are fewer than ``i``. The wide panel,
+    its columns followed by those prefixed ``sma1_``, ``sma2_`` and ``sma3_``, is written to ``path`` (default: a fresh
+    folder under the work folder) and turned into rows from there.
+    """
+    run = study(spark, root)
+    path = path or new_path(spark, "sma-features")
+    moving_features(run.panel(), run.value_columns(), lags=EMA_LAGS, use_ema=False).write.mode("errorifexists").parquet(path)
+    fields = [("value", ""), *[(f"sma{i}", f"sma{i}_") for i in EMA_LAGS]]
+    rows = [F.struct(F.lit(n).alias("column"), *[c(prefix + n).alias(field) for field, prefix in fields]) for n in run.value_columns()]
+    return spark.read.parquet(path).select(*P.KEYS, F.inline(F.array(*rows)))
+
+
 def air_quality_trend(spark: SparkSession, root: str) -> DataFrame:
     """Each grid cell's yearly air index with its 1-, 2- and 3-year exponential trends.
 
@@ -195,6 +225,58 @@ def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _feed_rows(run) -> list[tuple[str, DataFrame]]:
+    """Per feed, ``n`` rows with equal ``year``, ``complete`` and either a place ``key`` or the cell ``lat``, ``lon``.
+
+    The two large feeds are counted in the summaries that their grids use, so their raw rows are read once.
+    """
+    t = run.tables
+    no_key, no_cell = F.lit(None).cast("string").alias("key"), [F.lit(None).cast("int").alias(n) for n in P.CELL]
+    all_of_it = F.lit(True).alias("complete")
+    air = run.air_summary().select("year", all_of_it, place_key(F.col("state_name"), F.col("county_name")).alias("key"), *no_cell, "n")
+    releases = run.release_summary().select("year", all_of_it, no_key, *P.CELL, "n")
+
+    def whole(names: list[str]) -> Column:
+        return reduce(and_, [F.col(n).isNotNull() for n in names]).alias("complete")
+
+    metros = t.incidence.groupBy(F.col("year").cast("int").alias("year"), "msa", whole(["year", "msa", "count", "population", "age_adjusted_rate"])).agg(F.count(F.lit(1)).alias("n"))
+    keyed = geo.apply_overrides(metros.withColumn("metro_key", normalize_metro(F.col("msa"))), "metro_key", run.overrides(), "key")
+    life = t.life.groupBy("state", "county", whole(["state", "county", "life_expectancy", "life_expectancy_range"])).agg(F.count(F.lit(1)).alias("n"))
+    return [
+        ("air", air), ("release", releases), ("incidence", keyed.select("year", "complete", "key", *no_cell, "n")),
+        ("life", life.select(F.lit(None).cast("int").alias("year"), "complete", place_key(F.col("state"), F.col("county")).alias("key"), *no_cell, "n")),
+    ]
+
+
+def feed_losses(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows of each feed are complete, get a cell, and end up in a cell-year of the merged panel.
+
+    Repeated rows count each time. Rows are first counted per place and year, and only those counts are joined. Tracts
+    have no year, so they are in the panel if their cell is.
+    """
+    run = study(spark, root)
+    rows = reduce(DataFrame.unionByName, [df.withColumn("feed", F.lit(feed)) for feed, df in _feed_rows(run)])
+    found = run.lookup().where("lat is not null and lon is not null").select(
+        F.col("query").alias("key"), *[truncate_to_int(round_to_grid(F.col(n))).alias(f"found_{n}") for n in P.CELL]
+    )
+    placed = rows.join(found, "key", "left").withColumns({n: F.when(F.col("complete"), F.coalesce(n, f"found_{n}")) for n in P.CELL})
+    cell_years = run.panel().select(*P.KEYS)
+    cells = cell_years.select(F.lit(None).cast("int").alias("year"), *P.CELL).distinct()
+    kept = cell_years.unionByName(cells).select(*[F.col(k).alias(f"panel_{k}") for k in P.KEYS])
+    same = F.col("year").eqNullSafe(F.col("panel_year")) & (F.col("lat") == F.col("panel_lat")) & (F.col("lon") == F.col("panel_lon"))
+    in_panel = F.col("panel_lat").isNotNull() & (F.col("year").isNotNull() | (F.col("feed") == "life"))
+
+    def rows_where(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0)).alias(name)
+
+    counts = placed.join(kept, same, "left").groupBy("feed").agg(
+        F.sum("n").alias("n_rows"), rows_where(F.col("complete"), "n_complete"),
+        rows_where(F.col("lat").isNotNull() & F.col("lon").isNotNull(), "n_placed"), rows_where(in_panel, "n_in_panel"),
+    )
+    feeds = spark.createDataFrame([("air",), ("release",), ("incidence",), ("life",)], "feed string")
+    return feeds.join(counts, "feed", "left").na.fill(0)
+
+
 def panel_shape(spark: SparkSession, root: str) -> DataFrame:
     """Rows and columns of the plain panel (keys counted) and of the smoothed panel (values only)."""
     run = study(spark, root)

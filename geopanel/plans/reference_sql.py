@@ -356,6 +356,74 @@ SELECT 'panel' AS "table", n_rows, CAST(n_cols AS INTEGER) AS n_cols FROM n, w
 UNION ALL
 SELECT 'ema_panel', n_rows, CAST(4 * (n_cols - 3) AS INTEGER) FROM n, w"""
 
+CURRENT_AIR_INDEX_SQL = """
+WITH readings AS (
+  SELECT state_name, county_name, CAST(split_part(date, '-', 1) AS INTEGER) AS year, count(*) AS n,
+         arg_max(aqi, (received_at, aqi)) AS aqi
+  FROM air_daily GROUP BY state_name, county_name, date, defining_site
+)
+SELECT state_name, county_name, year, avg(aqi) AS aqi, count(*) AS n_readings,
+       CAST(sum(n) - count(*) AS BIGINT) AS n_replaced
+FROM readings GROUP BY ALL"""
+
+TOP_EMITTERS_SQL = """
+WITH sums AS (
+  SELECT year, CAST(trunc(latitude) AS INTEGER) AS lat, CAST(trunc(longitude) AS INTEGER) AS lon, facility_id,
+         round(sum(total_releases), 6) AS amount
+  FROM release_reports GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year, lat, lon ORDER BY amount DESC, facility_id) AS rank,
+         sum(amount) OVER (PARTITION BY year, lat, lon) AS total
+  FROM sums
+)
+SELECT year, lat, lon, CAST(rank AS INTEGER) AS rank, facility_id, amount AS total_releases,
+       amount / nullif(total, 0) AS share
+FROM ranked WHERE rank <= 5"""
+
+# Every substance is paired with every panel row, so that rows without a report are there as zeros.
+CARCINOGEN_RATE_LINKS_SQL = _PANEL_ROWS_BASE + """,
+amounts AS (
+  SELECT chemical, year, CAST(trunc(latitude) AS INTEGER) AS lat, CAST(trunc(longitude) AS INTEGER) AS lon,
+         sum(CASE WHEN unit_of_measure = 'Grams' THEN total_releases / 453.59237 ELSE total_releases END) AS amount
+  FROM release_reports WHERE carcinogen = 'YES' GROUP BY ALL
+),
+dense AS (
+  SELECT s.chemical, a.amount IS NOT NULL AS present, coalesce(a.amount, 0) AS x, p.rate AS y
+  FROM (SELECT DISTINCT chemical FROM amounts) s LEFT JOIN panel_rows p ON true
+  LEFT JOIN amounts a ON a.chemical = s.chemical AND a.year = p.year AND a.lat = p.lat AND a.lon = p.lon
+)
+SELECT chemical, sum(x) AS pounds, count(*) FILTER (WHERE present) AS n_cell_years,
+       CASE WHEN count(y) > 1 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r
+FROM dense GROUP BY ALL"""
+
+# Each raw row is followed on its own through every step.
+FEED_LOSSES_SQL = _PANEL_BASE + """,
+steps AS (
+  SELECT 'air' AS feed, true AS complete, CAST(split_part(date, '-', 1) AS INTEGER) AS year,
+         state_name || ', ' || county_name AS key, NULL AS lat, NULL AS lon FROM air_daily
+  UNION ALL
+  SELECT 'release', true, year, NULL, CAST(trunc(latitude) AS INTEGER), CAST(trunc(longitude) AS INTEGER) FROM release_reports
+  UNION ALL
+  SELECT 'incidence', c.year IS NOT NULL AND c.msa IS NOT NULL AND c.count IS NOT NULL AND c.population IS NOT NULL
+         AND c.age_adjusted_rate IS NOT NULL, c.year, m.lookup_key, NULL, NULL
+  FROM cancer_incidence c LEFT JOIN metro_lookup m ON c.msa = m.msa
+  UNION ALL
+  SELECT 'life', state IS NOT NULL AND county IS NOT NULL AND life_expectancy IS NOT NULL
+         AND life_expectancy_range IS NOT NULL, NULL, state || ', ' || county, NULL, NULL FROM life_tracts
+),
+placed AS (
+  SELECT s.feed, s.complete, s.year, coalesce(s.lat, CAST(round_even(r.lat, 0) AS INTEGER)) AS lat,
+         coalesce(s.lon, CAST(round_even(r.lon, 0) AS INTEGER)) AS lon
+  FROM steps s LEFT JOIN resolver r ON s.complete AND r.query = s.key
+)
+SELECT feed, count(*) AS n_rows, count(*) FILTER (WHERE complete) AS n_complete,
+       count(*) FILTER (WHERE complete AND lat IS NOT NULL) AS n_placed,
+       count(*) FILTER (WHERE complete AND CASE WHEN feed = 'life'
+         THEN (lat, lon) IN (SELECT (lat, lon) FROM panel_keys)
+         ELSE (year, lat, lon) IN (SELECT (year, lat, lon) FROM panel_keys) END) AS n_in_panel
+FROM placed GROUP BY feed"""
+
 GAZETTEER_QUERIES = {
     "gazetteer_table": GAZETTEER_TABLE_SQL,
     "override_map": OVERRIDE_MAP_SQL,
@@ -370,6 +438,10 @@ def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for the jobs whose result SQL can state."""
     return {
         **GAZETTEER_QUERIES,
+        "current_air_index": CURRENT_AIR_INDEX_SQL,
+        "top_emitters": TOP_EMITTERS_SQL,
+        "carcinogen_rate_links": CARCINOGEN_RATE_LINKS_SQL,
+        "feed_losses": FEED_LOSSES_SQL,
         "county_air_trend": COUNTY_AIR_TREND_SQL,
         "air_quality_trend": AIR_QUALITY_TREND_SQL,
         "life_expectancy_by_county": LIFE_EXPECTANCY_BY_COUNTY_SQL,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -37,6 +38,14 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept_path(spark: SparkSession, name: str, *key: object) -> str:
+    """The path below :func:`work_dir` where every run finds what was kept under ``name`` for ``key``.
+
+    It outlives the application where the cluster names the work folder; a private temporary folder does not.
+    """
+    return f"{work_dir(spark)}/{name}-{hashlib.sha256(repr(key).encode()).hexdigest()[:20]}"
+
+
 def ensure_adaptive(spark: SparkSession) -> None:
     """Turn on adaptive execution (runtime join strategy, partition coalescing, skew splits)."""
     for key, value in (

@@ -130,18 +130,23 @@ def load_or_build(
     start from the stored table. Only versions whose write was completed count, the newest first; what an
     interrupted run left is passed over.
     """
-    saved = _newest_version(spark, path) if path else None
+    saved = newest_version(spark, path) if path else None
     if saved:
         return spark.read.parquet(saved)
     panel = build()
     if path and save:
-        version = f"{path.rstrip('/')}/version-{time.time_ns()}"
-        panel.write.mode("errorifexists").parquet(version)
-        return spark.read.parquet(version)
+        return spark.read.parquet(save_version(panel, path))
     return panel
 
 
-def _newest_version(spark: SparkSession, path: str) -> str | None:
+def save_version(table: DataFrame, path: str) -> str:
+    """Write ``table`` as the newest version below ``path`` and return where."""
+    version = f"{path.rstrip('/')}/version-{time.time_ns()}"
+    table.write.mode("errorifexists").parquet(version)
+    return version
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
     """The newest completely written version below ``path``."""
     marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
     found = marks.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(marks)

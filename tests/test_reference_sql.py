@@ -6,12 +6,17 @@ import os
 
 import pytest
 
-from geopanel.plans import feeds, modelling, places, profiles
+from geopanel.plans import feeds, modelling, places, profiles, releases
 from geopanel.plans.reference_sql import reference_sql
+from geopanel.streaming import air
 
 from compare import assert_same_rows, duck
 
 JOBS = {
+    "current_air_index": air.current_air_index,
+    "top_emitters": releases.top_emitters,
+    "carcinogen_rate_links": releases.carcinogen_rate_links,
+    "feed_losses": feeds.feed_losses,
     "gazetteer_table": places.gazetteer_table,
     "override_map": places.override_map,
     "metro_resolution": places.metro_resolution,
