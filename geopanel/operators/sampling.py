@@ -67,7 +67,7 @@ def group_holdout(df: DataFrame, groups: Sequence[str], pct: float = 0.2, seed:
     k_all = F.count(F.lit(1)).over(Window.partitionBy())
     order = Window.orderBy(F.xxhash64(F.lit(int(seed)), F.lit("holdout"), *[c(g) for g in groups]), *[c(g) for g in groups])
     chosen = distinct.withColumn("__k", k_all).withColumn("__rank", F.row_number().over(order)).select(
-        *groups, (F.col("__rank") <= F.ceil(F.lit(float(pct)) * F.col("__k"))).alias("is_test")
+        *groups, (F.col("__rank") <= F.ceil(F.lit(Decimal(str(pct))) * F.col("__k"))).alias("is_test")
     )
     return df.join(chosen, list(groups), "inner")
 

@@ -9,8 +9,10 @@ written once as a table in the shared work folder and shared by every fit of a r
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from geopanel.operators.clean import NOTEBOOK_TARGET_TERMS, SCRIPT_TARGET_TERMS,
 from geopanel.operators.metrics import regression_scores
 from geopanel.operators.models import (
     BoostParams,
+    assemble,
     first_tree_nodes,
     fit_per_target,
     importances_rows,
@@ -269,3 +272,31 @@ def best_tree_nodes(spark: SparkSession, root: str, levels: int = 3) -> DataFram
     run = outcome_run(spark, root, spec)
     model = run.models([TARGET])[run.labels[TARGET]]
     return first_tree_nodes(spark, model, run.features, new_path(spark, "tree"))
+
+
+def unreported_rate_estimates(spark: SparkSession, root: str, params: BoostParams | None = None, pct: float = 0.2, seed: int = SEED) -> DataFrame:
+    """Estimated age-adjusted cancer rate of cell-years with air, release and life expectancy data but no cancer report.
+
+    A boosted model learns the rate of all panel rows from their air, release and life expectancy columns. ``error`` is
+    the root mean squared error of such a model on whole cells that it was not fitted on; it is null if none is left to
+    fit on. Both are in the rate's own unit. An empty panel gives no rows.
+    """
+    run, params = study(spark, root), params or BoostParams()
+    blocks = [run.air_grid(), run.release_grid(), run.life_grid()]
+    features = [n for block in blocks for n in block.columns if n not in P.KEYS]
+    covered = blocks[0].join(blocks[1], P.KEYS).join(blocks[2], P.CELL)
+    missing = assemble(covered.join(run.incidence_grid(), P.KEYS, "left_anti"), features, keep=P.KEYS)
+
+    split = S.group_holdout(run.panel(), P.CELL, pct, seed)
+    rows = materialize(spark, assemble(split.withColumn("rate", c(TARGET)), features, keep=["is_test", "rate"]), "rate-design")
+    sizes = {r.is_test: r["count"] for r in rows.groupBy("is_test").count().collect()}
+    if not sizes:
+        return spark.createDataFrame([], "year int, lat int, lon int, estimated_rate double, error double")
+    fits = {"all": rows, "train": rows.where(~F.col("is_test"))} if False in sizes else {"all": rows}
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        models = dict(zip(fits, pool.map(inheritable_thread_target(lambda df: params.estimator("rate").fit(df)), fits.values()), strict=True))
+    error = None
+    if "train" in models:
+        missed = models["train"].transform(rows.where("is_test")).select(F.avg((F.col("prediction") - F.col("rate")) ** 2))
+        error = math.sqrt(missed.first()[0])
+    return models["all"].transform(missing).select(*P.KEYS, F.col("prediction").alias("estimated_rate"), F.lit(error).cast("double").alias("error"))

@@ -14,8 +14,9 @@ from geopanel.operators.geo import (
 )
 from geopanel.plans import panel as P
 from geopanel.plans.context import study
-from geopanel.session import materialize, new_path
-from geopanel.sources.files import scan_gazetteer, sink_gazetteer, sink_rejects
+from geopanel.session import kept_path, materialize, new_path
+from geopanel.sources.files import newest_version, save_version, scan_gazetteer, sink_gazetteer, sink_rejects
+from geopanel.sources.tables import table_state
 
 
 def gazetteer_table(spark: SparkSession, root: str) -> DataFrame:
@@ -89,16 +90,21 @@ def refresh_gazetteer(
 ) -> DataFrame:
     """Bring the place cache up to date for every needed key, adding only new geocoder hits.
 
-    Starts from the cache at ``cache_path`` (a table written by an earlier refresh) when given,
-    else from the ``places`` table. The refreshed cache goes to ``out_path`` (default: a fresh
-    folder under the work folder) and the keys still unresolved to ``<out_path>_rejects`` as text;
-    the old cache is left in place. A rerun on the output only looks up keys still missing.
+    The refreshed cache is kept in the work folder, and the next run starts from it, also in another application, as long
+    as ``places`` and ``geocoder_results`` are unchanged. So only keys still missing are looked up. A refresh that was cut
+    short is passed over. ``cache_path`` names another cache to start from (a table written by an earlier refresh), and
+    ``out_path`` another place for the result. The old cache is left as it is. Keys still unresolved are written as text
+    to a folder beside the result, whose name ends in ``_rejects``.
     """
     run = study(spark, root)
-    cache = scan_gazetteer(spark, cache_path) if cache_path else places_table(run.tables.places)
+    kept = kept_path(spark, "gazetteer", *table_state(spark, root, ["places", "geocoder_results"]))
+    start = cache_path or newest_version(spark, kept)
+    cache = scan_gazetteer(spark, start) if start else places_table(run.tables.places)
     needed = needed_keys(spark, root).select("query").distinct()
     refreshed, rejects = refresh(cache, needed, run.tables.geocoder)
-    out = out_path or new_path(spark, "gazetteer")
-    sink_gazetteer(refreshed, out)
-    sink_rejects(rejects, out.rstrip("/") + "_rejects")
-    return scan_gazetteer(spark, out)
+    if out_path:
+        sink_gazetteer(refreshed, out_path)
+    else:
+        out_path = save_version(refreshed.select("query", "lat", "lon"), kept)
+    sink_rejects(rejects, out_path.rstrip("/").replace("/version-", "/missing-") + "_rejects")
+    return scan_gazetteer(spark, out_path)

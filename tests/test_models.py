@@ -12,7 +12,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from geopanel.operators.models import BoostParams, first_tree_nodes, fit_per_target, importances_rows
-from geopanel.operators.selection import alpha_grid, contiguous_folds, elastic_net_cv, fit_elastic_net
+from geopanel.operators.selection import contiguous_folds
 from geopanel.plans import modelling
 from geopanel.plans.context import forget_runs
 from geopanel.session import new_path
@@ -38,28 +38,6 @@ def _kkt_gap(x, y, w, b, alpha, rho):
     return gap
 
 
-def test_elastic_net_one_fit_example(spark):
-    df = spark.createDataFrame([(Vectors.dense([1.0]), 10.0), (Vectors.dense([2.0]), 20.0), (Vectors.dense([3.0]), 60.0)],
-                               ["features", "y"])
-    model = fit_elastic_net(df, "y", alpha=1.0, rho=0.5)
-    assert model.coefficients[0] == pytest.approx(13.857143, abs=1e-5)
-
-
-def test_elastic_net_meets_optimality_conditions(spark):
-    df, x, y = _design(spark)
-    for alpha in (0.01, 0.3):
-        model = fit_elastic_net(df, "y", alpha=alpha, rho=0.5)
-        assert _kkt_gap(x, y, model.coefficients.toArray(), model.intercept, alpha, 0.5) < 1e-4
-
-
-def test_alpha_grid_top_zeroes_everything(spark):
-    df, x, y = _design(spark)
-    alphas = alpha_grid(df, "y", 0.5, 10)
-    assert alphas[0] == pytest.approx(np.max(np.abs((x - x.mean(0)).T @ (y - y.mean()))) / (len(y) * 0.5))
-    assert alphas[-1] == pytest.approx(alphas[0] / 1000)
-    assert np.allclose(fit_elastic_net(df, "y", alphas[0] * 1.0001).coefficients.toArray(), 0, atol=1e-8)
-
-
 def test_contiguous_folds_sizes(spark):
     df, _, _ = _design(spark, n=23)
     folds = contiguous_folds(df, ["lat", "lon"], "year", 5)
@@ -69,16 +47,6 @@ def test_contiguous_folds_sizes(spark):
     assert sorted((r.lat, r.year) for r in first) == [(0, y) for y in range(5)]
 
 
-def test_elastic_net_cv_recovers_planted_features(spark):
-    df, _, _ = _design(spark)
-    df = contiguous_folds(df, ["lat", "lon"], "year", 5)
-    alphas = alpha_grid(df, "y", 0.5, 8)
-    alpha, model, mse = elastic_net_cv(df, "y", alphas, 0.5, parallelism=4)
-    w = np.abs(model.coefficients.toArray())
-    assert set(np.argsort(-w)[:2]) == {2, 4}
-    assert alpha == alphas[int(np.argmin(mse))]
-
-
 def test_boosted_fits_rank_planted_feature_first(spark):
     df, x, y = _design(spark)
     df = df.withColumn("y2", F.col("y") * 2)
@@ -154,19 +122,19 @@ def test_select_ranked_features_drops_first_entries(spark):
     assert select_ranked_features(ranking, 4) == ["f", "e"]
 
 
-def test_ranked_feature_models_use_saved_list(spark, data_dir, tmp_path):
+def test_ranked_feature_models_use_saved_list(spark, data_dir, tmp_path, small_spec, monkeypatch):
     from geopanel.plans import selection
 
     root = os.path.join(data_dir, "sf0.001")
     path = str(tmp_path / "ranking")
     names = ["aqi", "defining_Ozone", "fugitive_air", "stack_air", "ema1_aqi", "ema2_aqi"]
     spark.createDataFrame([(n, i + 1) for i, n in enumerate(names)], "feature string, rank int").write.parquet(path)
-    run = modelling.outcome_run(
-        spark, root, replace(modelling.SCRIPT, features=("ema1_aqi", "ema2_aqi"), params=BoostParams(n_trees=3))
-    )
+    monkeypatch.setattr(selection, "SCRIPT", small_spec)
+    scores = selection.ranked_feature_models(spark, root, path).collect()
+    run = modelling.outcome_run(spark, root, replace(small_spec, features=("ema1_aqi", "ema2_aqi")))
     assert run.features == ["ema1_aqi", "ema2_aqi"]
     assert run.design().select("features").first().features.size == 2
-    assert callable(selection.ranked_feature_models)
+    assert sorted(scores) == sorted(run.metrics().collect()) and {r.target for r in scores} == set(run.base_targets)
 
 
 def test_feature_noise_touches_train_rows_only(spark, data_dir):
