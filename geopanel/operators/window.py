@@ -39,6 +39,11 @@ def running_means(keys: Sequence, values: np.ndarray, decay: np.ndarray, least:
     return out
 
 
+def moving_names(value_cols: Sequence[str], lags: Sequence[float], use_ema: bool = True) -> list[str]:
+    """Names of the columns that :func:`moving_features` appends, in order."""
+    return [f"{'ema' if use_ema else 'sma'}{i:g}_{n}" for i in lags for n in value_cols]
+
+
 def moving_features(
     df: DataFrame,
     value_cols: Sequence[str],
@@ -59,7 +64,7 @@ def moving_features(
     value_cols = list(value_cols)
     decay = np.array([[i / (1.0 + i) if use_ema else 1.0] for i in lags])
     least = np.array([[1 if use_ema else i] for i in lags])
-    names = [f"{'ema' if use_ema else 'sma'}{i:g}_{n}" for i in lags for n in value_cols]
+    names = moving_names(value_cols, lags, use_ema)
     plain = safe_aliases([*df.columns, *names])  # rows cannot be handed to Python under names that hold a dot
     rows = df.select(*[(c(n).cast("double") if n in value_cols else c(n)).alias(plain[n]) for n in df.columns])
     series = [plain[b] for b in by]

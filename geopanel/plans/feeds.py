@@ -12,7 +12,7 @@ from geopanel.functions.names import c
 from geopanel.functions.scalar import normalize_metro, place_key, round_to_grid, truncate_to_int
 from geopanel.operators.clean import column_roles as roles_of
 from geopanel.operators import geo
-from geopanel.operators.window import moving_features
+from geopanel.operators.window import moving_features, moving_names
 from geopanel.plans import panel as P
 from geopanel.plans.context import EMA_LAGS, study
 from geopanel.session import new_path
@@ -166,20 +166,20 @@ def feed_null_profile(spark: SparkSession, root: str) -> DataFrame:
 def category_discovery(spark: SparkSession, root: str) -> DataFrame:
     """Distinct values of the encoded category columns with their row counts, before any drop.
 
-    Air and release counts come from the feeds' one-scan summaries, which keep every raw row.
+    Only the category columns are read.
     """
-    run = study(spark, root)
+    t = study(spark, root).tables
     parts = [
-        (run.release_summary(), "release_reports", "industry_sector", F.sum("n")),
-        (run.air_summary(), "air_daily", "defining_parameter", F.sum("n")),
-        (run.tables.incidence, "cancer_incidence", "leading_cancer_sites", F.count(F.lit(1))),
+        (t.releases, "release_reports", "industry_sector"),
+        (t.air, "air_daily", "defining_parameter"),
+        (t.incidence, "cancer_incidence", "leading_cancer_sites"),
     ]
     out = None
-    for df, table, column, count in parts:
+    for df, table, column in parts:
         counts = (
             df.where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("value"))
-            .agg(count.cast("long").alias("n_rows"))
+            .agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.lit(table).alias("table"), F.lit(column).alias("column"), "value", "n_rows")
         )
         out = counts if out is None else out.unionByName(counts)
@@ -209,11 +209,14 @@ def release_snap_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
-    """For each cell-year of any grid: which feeds cover it and whether it reaches the panel."""
+    """For each cell-year of any grid: which feeds cover it and whether it reaches the panel.
+
+    Of the release reports only year and position are read.
+    """
     run = study(spark, root)
     keys = P.KEYS
     air = run.air_grid().select(*keys, F.lit(True).alias("in_air"))
-    rel = run.release_grid().select(*keys, F.lit(True).alias("in_release"))
+    rel = P.release_cells(run.tables.releases).withColumn("in_release", F.lit(True))
     inc = run.incidence_grid().select(*keys, F.lit(True).alias("in_incidence"))
     life = run.life_grid().select(*P.CELL, F.lit(True).alias("has_life"))
     cover = air.join(rel, keys, "full").join(inc, keys, "full").join(life, P.CELL, "left")
@@ -293,5 +296,6 @@ def panel_shape(spark: SparkSession, root: str) -> DataFrame:
 
 def column_roles(spark: SparkSession, root: str) -> DataFrame:
     """Role of each smoothed-panel column (key, target or feature) by the script's name rules."""
-    names = study(spark, root).ema_features().columns
+    run = study(spark, root)
+    names = P.KEYS + run.value_columns() + moving_names(run.value_columns(), EMA_LAGS)
     return spark.createDataFrame(roles_of(names), "column string, role string, base boolean")

@@ -220,6 +220,12 @@ def release_summary(releases: DataFrame, snap: str = "trunc") -> DataFrame:
     )
 
 
+def release_cells(releases: DataFrame) -> DataFrame:
+    """The cell-years that hold a report: the keys of the release grid."""
+    summary = release_summary(releases)  # its sums are not used here, so their columns are not read
+    return summary.select(*KEYS).where(F.col("year").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()).distinct()
+
+
 def release_schema(summary: DataFrame) -> tuple[list[str], list[str]]:
     """Industry sectors, and the panel names of measures the loader keeps (those with no null)."""
     key_nulls = {
@@ -321,9 +327,11 @@ def incidence_panel(
     """
     sites = list(sites) if sites is not None else incidence_sites(incidence)
     rows = incidence_rows(incidence, overrides, sites)
+    cols = ["population", "age-adjusted_rate"] + [f"cancer_{s}" for s in sites]
+    if cell_agg == "sum":  # a metro's rows are added up before they are joined
+        rows = _cell_agg(rows, ["year", "lookup_key"], cols, cell_agg)
     located = geocode_lookup(rows, "lookup_key", lookup, how="inner")
     cells = _snap(located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "round")
-    cols = ["population", "age-adjusted_rate"] + [f"cancer_{s}" for s in sites]
     return _cell_agg(cells, KEYS, cols, cell_agg)
 
 
