@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopanel.functions.names import c
 from geopanel.llm import decontamination, jaccard, lines, packing, quality
 from geopanel.session import materialize
 from geopanel.sources.tables import read_table
@@ -31,10 +32,11 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Keep one document, that with the smallest id, of each group of near copies; repeated rows are copies too."""
     groups = jaccard.jaccard_components(spark, docs, size=5, percent=80)
     chosen = groups.groupBy(F.coalesce("group", F.xxhash64("doc_id", "text_id")).alias("group")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("kept"))
-    chosen = chosen.select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_id").alias("_kept_text"))
-    keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_text": F.xxhash64("text")})
-    kept = keyed.join(chosen, F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text") == F.col("_kept_text")), "left_semi")
-    return kept.dropDuplicates(["_id", "_text"]).drop("_id", "_text")
+    chosen = chosen.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_id").alias("kept_text"))
+    row = F.struct(*[c(n) for n in docs.columns]).alias("row")
+    keyed = docs.select(row, F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_id"))
+    kept = keyed.join(chosen, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text_id") == F.col("kept_text")), "left_semi")
+    return kept.dropDuplicates(["id", "text_id"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +60,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; returns the places of their pieces in the sequences."""
+    """Apply all stages to the documents of ``sf_dir``; returns the places of their pieces in the sequences.
+
+    Documents without text fail the quality rules. Of repeated rows one stays. Other columns, whatever their names, are
+    carried along until the documents are packed. Without documents there are no sequences.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(spark, stage(spark, docs, sf_dir), name.replace(" ", "-"))

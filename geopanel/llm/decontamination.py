@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopanel.llm.textbytes import LETTERS, blocks, mix, slice_hashes, window_hashes, word_bounds
+from geopanel.llm.textbytes import LETTERS, blocks, mix, sift_rows, slice_hashes, window_hashes, word_bounds
 from geopanel.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -238,13 +238,12 @@ def drop_leaking(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item is found, with all their columns."""
     for items in _item_sets(benchmark):
 
-        def sift(batches: Iterator[pa.RecordBatch], items: ItemSet = items) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                clean = np.ones(len(batch), dtype=bool)
-                clean[[row for row, *_ in _leaks(items, batch.column("text"))]] = False
-                yield batch.filter(pa.array(clean))
+        def clean(texts: pa.Array, items: ItemSet = items) -> np.ndarray:
+            kept = np.ones(len(texts), dtype=bool)
+            kept[[row for row, *_ in _leaks(items, texts)]] = False
+            return kept
 
-        documents = documents.mapInArrow(sift, documents.schema)
+        documents = sift_rows(documents, clean)
     return documents
 
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopanel.functions.names import c
 from geopanel.session import ensure_adaptive, materialize
 from geopanel.sources.tables import read_table
 
@@ -95,15 +96,18 @@ def drop_repeated_runs(spark: SparkSession, documents: DataFrame, min_chars: int
     removed = copies.groupBy("doc_id", "text_id").agg(F.collect_set(F.struct(F.col("line").alias("from"), (F.col("line") + F.col("n") - 1).alias("to"))).alias("runs"))
     removed = removed.select(F.col("doc_id").alias("copy_doc"), F.col("text_id").alias("copy_text"), "runs")
 
-    rows = documents.withColumns({"_id": F.col("doc_id").cast("long"), "_text": text_id})
-    rows = rows.join(removed, F.col("_id").eqNullSafe(F.col("copy_doc")) & (F.col("_text") == F.col("copy_text")), "left")
-    lines = F.split("text", "\n")
+    # The whole row travels as one value, so that its other columns can have any names.
+    row = F.struct(*[c(n) for n in documents.columns]).alias("row")
+    rows = documents.select(row, F.col("doc_id").cast("long").alias("id"), text_id.alias("text_id"))
+    rows = rows.join(removed, F.col("id").eqNullSafe(F.col("copy_doc")) & (F.col("text_id") == F.col("copy_text")), "left")
+    before = F.col("row")["text"]
+    lines = F.split(before, "\n")
     gone = F.coalesce(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["from"], r["to"])))), F.array().cast("array<int>"))
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    text = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines))
-    found = {"n_lines": n_lines, "n_removed": F.size(gone)} if counts else {}
-    return rows.withColumns({"text": text, **found}).drop("_id", "_text", "copy_doc", "copy_text", "runs")
+    text = F.when(F.col("runs").isNull(), before).otherwise(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    found = {"n_lines": F.when(before.isNull(), 0).otherwise(F.size(lines)), "n_removed": F.size(gone)} if counts else {}
+    shown = {**{n: F.col("row")[n] for n in documents.columns}, "text": text, **found}
+    return rows.select(*[column.alias(name) for name, column in shown.items()])
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

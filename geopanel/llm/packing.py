@@ -10,6 +10,7 @@ within each length and looks their places up.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,9 @@ CAPACITY = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 600_000
+#: How the tokenizer divides lower-case ASCII text, and what its special tokens start with.
+ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t\n\v\f\ra-z0-9]+")
+SPECIAL = "<|"
 BUCKET_ROWS = 50_000
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -36,7 +40,8 @@ class WordEncoder:
     """Token ids of texts, as little-endian 32-bit bytes, through a cache of encoded words.
 
     The tokenizer never joins characters across white space, so a text's ids are those of its parts between
-    spaces and line breaks. The cache starts afresh when it holds ``CACHED_WORDS`` parts.
+    spaces and line breaks. A part in ASCII is made up of lower-case words, digits and runs of symbols, most of which were
+    seen in other parts. The cache starts afresh when it holds ``CACHED_WORDS`` entries.
     """
 
     def __init__(self, path: str):
@@ -44,7 +49,6 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -53,12 +57,14 @@ class WordEncoder:
         if len(self._known) + len(new) > CACHED_WORDS:
             self._known = {"": b""}
             new = set().union(*parts).difference(self._known)
-        new = list(new)
-        for i in range(0, len(new), 20_000):
-            some = new[i : i + 20_000]
+        plain = {word: ASCII_PIECE.findall(word.lower()) for word in new if word.isascii() and SPECIAL not in word}
+        unseen = list(set().union(new.difference(plain), *plain.values()).difference(self._known))
+        for i in range(0, len(unseen), 20_000):
+            some = unseen[i : i + 20_000]
             for word, encoding in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
                 self._known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
         look = self._known.__getitem__
+        self._known.update({word: b"".join(map(look, pieces)) for word, pieces in plain.items()})
         return [b"".join(map(look, words)) for words in parts]
 
 

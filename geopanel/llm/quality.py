@@ -6,7 +6,7 @@ enough of its words stand in content lines. All work is per document: no shuffle
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopanel.llm import crf
-from geopanel.llm.textbytes import blocks, mix, repeated, slice_hashes, window_hashes, word_bounds
+from geopanel.llm.textbytes import blocks, mix, repeated, sift_rows, slice_hashes, window_hashes, word_bounds
 from geopanel.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -101,7 +101,7 @@ class _Block:
         self.features = np.column_stack(marks).astype(np.float64)
 
 
-def _verdicts(batches: Iterator[pa.RecordBatch], field: crf.LineField) -> Iterator[tuple[pa.RecordBatch, dict]]:
+def _verdicts(batches: Iterable[pa.RecordBatch], field: crf.LineField) -> Iterator[tuple[pa.RecordBatch, dict]]:
     """Each batch with the counts and verdicts of its rows."""
     for batch in batches:
         parts: list[dict] = []
@@ -178,11 +178,11 @@ def quality_rules(documents: DataFrame, field: crf.LineField) -> DataFrame:
 def keep_good(documents: DataFrame, field: crf.LineField) -> DataFrame:
     """The documents that the quality rules keep, with all their columns."""
 
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in _verdicts(batches, field):
-            yield batch.filter(pa.array(found["kept"]))
+    def good(texts: pa.Array) -> np.ndarray:
+        found = [v["kept"] for _, v in _verdicts([pa.RecordBatch.from_arrays([texts], ["text"])], field)]
+        return np.concatenate([np.zeros(0, dtype=bool), *found])
 
-    return documents.mapInArrow(sift, documents.schema)
+    return sift_rows(documents, good)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -6,10 +6,11 @@ word hashes and shingle hashes of a whole block come from a few numpy passes, wi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 20
 
@@ -135,3 +136,17 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str], most: int
             waiting = waiting.slice(len(waiting) - 1)
     if waiting is not None and len(waiting):
         yield waiting, False
+
+
+def sift_rows(documents: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``documents`` for which ``keep``, given a batch's texts, says so; all columns are kept.
+
+    Other columns get plain names on the way, as rows cannot be handed to Python under names that hold a dot.
+    """
+    plain = documents.toDF(*[n if n == "text" else f"column{i}" for i, n in enumerate(documents.columns)])
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(keep(batch.column("text")), pa.bool_()))
+
+    return plain.mapInArrow(sift, plain.schema).toDF(*documents.columns)

@@ -9,7 +9,9 @@ from geopanel.sources.tables import read_table
 
 def test_stages_on_odd_documents(spark, data_dir):
     root = f"{data_dir}/odd"
-    docs = read_table(spark, root, "documents").selectExpr("*", "1 as n_lines", "'x' as runs_", "2 as kept")
+    docs = read_table(spark, root, "documents").selectExpr(
+        "*", "1 as n_lines", "'x' as runs", "2 as kept", "3 as copy_doc", "4 as copy_text", "5 as _id", "6 as id", "7 as text_id", "8 as row", "9 as `a.b`"
+    )
     columns, left = docs.columns, [docs.count()]
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(spark, stage(spark, docs, root), "stage")

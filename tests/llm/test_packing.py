@@ -72,5 +72,14 @@ def test_documents_are_packed_whole(spark, data_dir, odd_documents):
     check(spark, odd_documents.selectExpr("*", "1 as length", "'x' as bucket"))
 
 
+def test_special_tokens_and_odd_symbols(spark):
+    # Texts made up for the test.
+    texts = [
+        "one <|endoftext|> two<|endoftext|>three", "<|ENDOFTEXT|> <|startoftext|><|start", "It's I'LL don't 're'd 12ab3 --..!!",
+        "a\x1cb \x1d\x7f \x00x", "naïve NAÏVE É's 中文12", "'S 's' ''t x'dx", "<| |> <|a|>", "\t\v\f\r",
+    ]
+    check(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def test_nothing_packs_into_nothing(spark, odd_documents):
     assert packing.pack(spark, packing.token_pieces(odd_documents.limit(0), PATH)).count() == 0
