@@ -47,11 +47,13 @@ def kept_path(spark: SparkSession, name: str, *key: object) -> str:
 
 
 def ensure_adaptive(spark: SparkSession) -> None:
-    """Turn on adaptive execution (runtime join strategy, partition coalescing, skew splits)."""
+    """Turn on adaptive execution (runtime join strategy, partition coalescing, skew splits), and hand rows to Python in
+    batches of a few megabytes, so that whole texts do not fill an executor's memory."""
     for key, value in (
         ("spark.sql.adaptive.enabled", "true"),
         ("spark.sql.adaptive.coalescePartitions.enabled", "true"),
         ("spark.sql.adaptive.skewJoin.enabled", "true"),
+        ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20)),
     ):
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
