@@ -424,6 +424,57 @@ SELECT feed, count(*) AS n_rows, count(*) FILTER (WHERE complete) AS n_complete,
          ELSE (year, lat, lon) IN (SELECT (year, lat, lon) FROM panel_keys) END) AS n_in_panel
 FROM placed GROUP BY feed"""
 
+UNHEALTHY_AIR_EPISODES_SQL = """
+WITH readings AS (
+  SELECT state_name, county_name, TRY_CAST(date AS DATE) AS day, arg_max(aqi, (received_at, aqi)) AS aqi
+  FROM air_daily WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  GROUP BY state_name, county_name, date, defining_site
+),
+days AS (
+  SELECT state_name, county_name, day, max(aqi) AS aqi FROM readings WHERE day IS NOT NULL GROUP BY ALL HAVING max(aqi) > 100
+),
+starts AS (
+  SELECT *, lag(day) OVER w IS DISTINCT FROM CAST(day - INTERVAL 1 DAY AS DATE) AS begins
+  FROM days WINDOW w AS (PARTITION BY state_name, county_name ORDER BY day)
+),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY state_name, county_name ORDER BY day) AS run FROM starts
+)
+SELECT state_name, county_name, min(day) AS first_date, max(day) AS last_date, count(*) AS n_days, max(aqi) AS peak_aqi
+FROM runs GROUP BY state_name, county_name, run"""
+
+MISPLACED_REPORTS_SQL = """
+WITH filed AS (
+  SELECT report_id, facility_id,
+         CASE WHEN latitude <> 0 OR longitude <> 0 THEN CAST(trunc(latitude) AS INTEGER) END AS filed_lat,
+         CASE WHEN latitude <> 0 OR longitude <> 0 THEN CAST(trunc(longitude) AS INTEGER) END AS filed_lon
+  FROM release_reports
+),
+known AS (SELECT facility_id, count(*) AS n_known FROM filed WHERE filed_lat IS NOT NULL GROUP BY facility_id),
+counts AS (
+  SELECT facility_id, filed_lat AS cell_lat, filed_lon AS cell_lon, count(*) AS n
+  FROM filed WHERE filed_lat IS NOT NULL GROUP BY facility_id, filed_lat, filed_lon
+)
+SELECT f.*, u.cell_lat, u.cell_lon
+FROM filed f LEFT JOIN (SELECT * FROM counts JOIN known USING (facility_id) WHERE 2 * n > n_known) u USING (facility_id)
+WHERE u.cell_lat IS NULL OR (f.filed_lat, f.filed_lon) IS DISTINCT FROM (u.cell_lat, u.cell_lon)"""
+
+METRO_EXPOSURE_SQL = _with(RESOLVER, OVERRIDES, METRO_LOOKUP) + """
+, metro_years AS (
+  SELECT c.msa, c.year, r.lat, r.lon, sum(c.age_adjusted_rate) AS rate
+  FROM cancer_incidence c JOIN metro_lookup m ON m.msa = c.msa JOIN resolver r ON r.query = m.lookup_key
+  WHERE c.year IS NOT NULL AND c.count IS NOT NULL AND c.population IS NOT NULL AND c.age_adjusted_rate IS NOT NULL
+    AND r.lat IS NOT NULL AND r.lon IS NOT NULL
+  GROUP BY ALL
+)
+SELECT m.msa, m.year, count(DISTINCT p.facility_id) AS n_facilities,
+       coalesce(sum(p.total_releases), 0) AS total_releases, any_value(m.rate) AS age_adjusted_rate
+FROM metro_years m LEFT JOIN release_reports p
+  ON p.year = m.year AND (p.latitude <> 0 OR p.longitude <> 0)
+ AND acos(least(1, greatest(-1, sin(radians(m.lat)) * sin(radians(p.latitude))
+       + cos(radians(m.lat)) * cos(radians(p.latitude)) * cos(radians(p.longitude - m.lon))))) * 6371.0088 <= 100
+GROUP BY m.msa, m.year"""
+
 GAZETTEER_QUERIES = {
     "gazetteer_table": GAZETTEER_TABLE_SQL,
     "override_map": OVERRIDE_MAP_SQL,
@@ -442,6 +493,9 @@ def reference_sql() -> dict[str, str]:
         "top_emitters": TOP_EMITTERS_SQL,
         "carcinogen_rate_links": CARCINOGEN_RATE_LINKS_SQL,
         "feed_losses": FEED_LOSSES_SQL,
+        "unhealthy_air_episodes": UNHEALTHY_AIR_EPISODES_SQL,
+        "misplaced_reports": MISPLACED_REPORTS_SQL,
+        "metro_exposure": METRO_EXPOSURE_SQL,
         "county_air_trend": COUNTY_AIR_TREND_SQL,
         "air_quality_trend": AIR_QUALITY_TREND_SQL,
         "life_expectancy_by_county": LIFE_EXPECTANCY_BY_COUNTY_SQL,

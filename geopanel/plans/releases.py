@@ -1,4 +1,4 @@
-"""Jobs over the facility release reports: who emits most, and which substances follow the cancer rate."""
+"""Jobs over the facility release reports: who emits most, which substances follow the cancer rate, which are misplaced."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from geopanel.functions.names import c
 from geopanel.functions.scalar import truncate_to_int
 from geopanel.plans import panel as P
 from geopanel.plans.context import study
-from geopanel.session import materialize
+from geopanel.session import materialize, new_path
 from geopanel.sources.tables import read_table
 
 GRAMS_PER_POUND = 453.59237
@@ -68,3 +68,33 @@ def carcinogen_rate_links(spark: SparkSession, root: str) -> DataFrame:
     in_panel = amounts.join(rates, P.KEYS, "left").withColumn("amount", F.when(F.col("rate").isNotNull(), F.col("amount")))
     links = sparse_correlation(in_panel, "chemical", "amount", "rate", n, mean or 0.0, 0.0 if least == most else spread)
     return links.select("chemical", F.col("total").alias("pounds"), F.col("n_present").alias("n_cell_years"), "r")
+
+
+def usual_cells(filed: DataFrame) -> DataFrame:
+    """The cell (``cell_lat``, ``cell_lon``) that more than half of a facility's reports with a known position share.
+
+    ``filed`` holds ``facility_id``, ``filed_lat`` and ``filed_lon``. Facilities without such a cell have no row.
+    """
+    counts = filed.where("filed_lat is not null").groupBy("facility_id", "filed_lat", "filed_lon").agg(F.count("*").alias("n"))
+    most = counts.groupBy("facility_id").agg(F.sum("n").alias("n_known"), F.max(F.struct("n", "filed_lat", "filed_lon")).alias("most"))
+    return most.where("2 * most.n > n_known").select("facility_id", F.col("most.filed_lat").alias("cell_lat"), F.col("most.filed_lon").alias("cell_lon"))
+
+
+def misplaced_reports(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Reports filed away from their facility's usual grid cell, without a position, or of a facility without such a cell.
+
+    All reports are written below ``path`` (default: a fresh folder under the work folder) in one pass. ``placement=placed``
+    holds those whose facility has a usual cell, each with that cell as ``cell_lat`` and ``cell_lon``, so that misplaced ones
+    are moved there. ``placement=quarantine`` holds the others. A report at latitude and longitude 0 has no known position.
+    """
+    known = (F.col("latitude") != 0) | (F.col("longitude") != 0)
+    reports = read_table(spark, root, "release_reports").withColumns(
+        {"filed_lat": F.when(known, truncate_to_int(F.col("latitude"))), "filed_lon": F.when(known, truncate_to_int(F.col("longitude")))}
+    )
+    placed = reports.join(usual_cells(reports), "facility_id", "left")
+    path = path or new_path(spark, "placed-reports")
+    kind = F.when(F.col("cell_lat").isNotNull(), "placed").otherwise("quarantine")
+    placed.withColumn("placement", kind).write.mode("errorifexists").partitionBy("placement").parquet(path)
+    at_home = (F.col("filed_lat") == F.col("cell_lat")) & (F.col("filed_lon") == F.col("cell_lon"))
+    written = spark.read.schema(placed.schema).parquet(path)
+    return written.where(~F.coalesce(at_home, F.lit(False))).select("report_id", "facility_id", "filed_lat", "filed_lon", "cell_lat", "cell_lon")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -22,7 +23,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -30,6 +31,8 @@ def _norm(v):
         v = v.item()
     if isinstance(v, bool):
         return v
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if isinstance(v, (int, float)):
         return float(v)
     return v

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from geopanel.plans import feeds, modelling, places, profiles, releases
+from geopanel.plans import exposure, feeds, modelling, places, profiles, releases
 from geopanel.plans.reference_sql import reference_sql
 from geopanel.streaming import air
 
@@ -17,6 +17,9 @@ JOBS = {
     "top_emitters": releases.top_emitters,
     "carcinogen_rate_links": releases.carcinogen_rate_links,
     "feed_losses": feeds.feed_losses,
+    "unhealthy_air_episodes": exposure.unhealthy_air_episodes,
+    "misplaced_reports": releases.misplaced_reports,
+    "metro_exposure": exposure.metro_exposure,
     "gazetteer_table": places.gazetteer_table,
     "override_map": places.override_map,
     "metro_resolution": places.metro_resolution,
