@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopanel.llm.textbytes import LETTERS, blocks, mix, slice_hashes, word_bounds
+from geopanel.session import materialize
 from geopanel.sources.tables import read_table
 
 WINDOW = 32
@@ -220,13 +221,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 1
     labels. Without labels of both kinds every text scores that share, or 0.5 without any.
     """
     rated = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = documents.select("doc_id", "text").where(F.octet_length("text").between(1, max_bytes)).join(rated, "doc_id")
     totals = {r.toxic: r.n for r in rated.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    sample = [
-        (r.text, r.toxic)
-        for kind in (0, 1)
-        for r in texts.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "text").limit(max_documents // 2).collect()
-    ]
+    # rows are chosen by ids and hashes alone; only the chosen ones then send their texts
+    texts = documents.select("doc_id", "text").where(F.octet_length("text").between(1, max_bytes)).withColumn("text_hash", F.xxhash64("text"))
+    usable = materialize(documents.sparkSession, texts.drop("text").distinct().join(rated, "doc_id"), "rated-texts")
+    chosen = [usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "text_hash").limit(max_documents // 2) for kind in (0, 1)]
+    fetched = texts.join(F.broadcast(chosen[0].union(chosen[1])), ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    sample = [(r.text, r.toxic) for r in fetched.orderBy("toxic", F.xxhash64("doc_id"), "text_hash").collect()]
     found = np.array([y for _, y in sample])
     odds = np.log((totals.get(1, 0) + 0.5) / (totals.get(0, 0) + 0.5))
     if len(set(found.tolist())) < 2:
