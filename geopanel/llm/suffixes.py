@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopanel.llm.textbytes import blocks, mix, repeated, slice_hashes, sorted_groups
@@ -166,6 +166,13 @@ def repeated_in(variants: list[bytes], middles: np.ndarray, skips: np.ndarray, l
 RANGES = "array<struct<first: int, last: int>>"
 
 
+def _ranges(starts: Column) -> Column:
+    """Runs of consecutive numbers in an array of at most ``STEP`` distinct starts."""
+    firsts = F.array_sort(F.filter(starts, lambda x: ~F.array_contains(starts, x - 1)))
+    lasts = F.array_sort(F.filter(starts, lambda x: ~F.array_contains(starts, x + 1)))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+
 def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts anywhere else in the table.
 
@@ -247,14 +254,15 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = LENG
 
     strings = pieces.where("many").mapInArrow(digest, "middle long, whole long, n long, first int, string long")
     twice = materialize(spark, strings.groupBy("string").agg(F.sum("n").alias("total")).where("total > 1").select("string"), "repeated-strings")
-    counted = strings.join(twice, "string").groupBy("middle", "whole").agg(F.collect_list(F.struct("first", F.col("first").alias("last"))).alias("ranges"))
+    counted = strings.join(twice, "string").groupBy("middle", "whole").agg(_ranges(F.collect_set("first")).alias("ranges"))
     ranges = materialize(spark, ranges.unionByName(counted), "repeated-ranges")
 
-    span = F.struct((F.col("base") + F.col("first")).alias("first"), (F.col("base") + F.col("last")).alias("last"))
-    hits = places.where("alike").select("doc_id", "text_id", "base", F.lit(0).alias("first"), F.lit(STEP - 1).alias("last")).unionByName(
-        places.where("not alike").join(ranges, ["middle", "whole"]).select("doc_id", "text_id", "base", F.inline("ranges"))
+    at_place = F.transform("ranges", lambda r: F.struct((F.col("base") + r.first).alias("first"), (F.col("base") + r.last).alias("last")))
+    everywhere = F.array(F.struct(F.lit(0).alias("first"), F.lit(STEP - 1).alias("last")))
+    hits = places.where("alike").select("doc_id", "text_id", "base", everywhere.alias("ranges")).unionByName(
+        places.where("not alike").join(ranges, ["middle", "whole"]).select("doc_id", "text_id", "base", "ranges")
     )
-    gone = hits.groupBy(F.col("doc_id").alias("at_id"), F.col("text_id").alias("at_text")).agg(F.collect_set(span).alias("hits"))
+    gone = hits.groupBy(F.col("doc_id").alias("at_id"), F.col("text_id").alias("at_text")).agg(F.flatten(F.collect_set(at_place)).alias("hits"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,5 +290,10 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = LENG
 
 
 def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of every document of ``root`` once repeated strings are gone."""
-    return remove_repeats(spark, read_table(spark, root, "documents")).drop("kept")
+    """What is left of every document of ``root`` once repeated strings are gone.
+
+    The last column, ``text``, is the remaining text. A character cut in two by the removal shows as the replacement
+    character there; the checksum is that of the bytes.
+    """
+    left = remove_repeats(spark, read_table(spark, root, "documents"))
+    return left.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
