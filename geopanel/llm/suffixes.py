@@ -244,15 +244,21 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, length: int = LENG
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, piece in enumerate(batch.column("piece")):
-                data = np.frombuffer(piece.as_py(), dtype=np.uint8)
-                starts = np.arange(len(data) - length + 1)
-                first = starts + batch.column("skip")[i].as_py()
-                key = _placed(slice_hashes(data, starts, starts + length), np.full(len(first), batch.column("middle")[i].as_py()), first).view(np.int64)
-                fixed = [pa.array([batch.column(c)[i].as_py()] * len(starts), pa.int64()) for c in ("middle", "whole", "n")]
-                yield pa.RecordBatch.from_arrays([*fixed, pa.array(first.astype(np.int32)), pa.array(key)], ["middle", "whole", "n", "first", "string"])
-
-    strings = pieces.where("many").mapInArrow(digest, "middle long, whole long, n long, first int, string long")
+            pieces = batch.column("piece").to_pylist()
+            sizes = np.array([len(p) for p in pieces], dtype=np.int64)
+            counts = np.maximum(sizes - length + 1, 0)
+            row = np.repeat(np.arange(len(pieces)), counts)
+            if not len(row):
+                continue
+            inside = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+            starts = (np.cumsum(sizes) - sizes)[row] + inside
+            first = inside + batch.column("skip").to_numpy()[row]
+            text = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+            key = _placed(slice_hashes(text, starts, starts + length), batch.column("middle").to_numpy()[row], first).view(np.int64)
+            same = [batch.column(c).take(pa.array(row)) for c in ("middle", "whole", "n")]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(first.astype(np.int32)), pa.array(key)], ["middle", "whole", "n", "first", "string"])
+
+    strings = materialize(spark, pieces.where("many").mapInArrow(digest, "middle long, whole long, n long, first int, string long"), "placed-strings")
     twice = materialize(spark, strings.groupBy("string").agg(F.sum("n").alias("total")).where("total > 1").select("string"), "repeated-strings")
     counted = strings.join(twice, "string").groupBy("middle", "whole").agg(_ranges(F.collect_set("first")).alias("ranges"))
     ranges = materialize(spark, ranges.unionByName(counted), "repeated-ranges")
