@@ -11,6 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from geopanel.operators import boosting
+from geopanel.operators.boosting import fit_together
 from geopanel.operators.models import BoostParams, first_tree_nodes, fit_per_target, importances_rows
 from geopanel.operators.selection import contiguous_folds
 from geopanel.plans import modelling
@@ -60,6 +62,34 @@ def test_boosted_fits_rank_planted_feature_first(spark):
     assert pred < np.var(y)
 
 
+def test_trees_grown_side_by_side_match_single_fits(spark, monkeypatch):
+    """Same predictions and importances as separate MLlib fits, however many blocks hold the rows."""
+    df, x, y = _design(spark)
+    df = df.withColumn("y2", F.col("y") ** 2).repartition(3).persist()
+    params = BoostParams(n_trees=12, depth=3)
+    single = fit_per_target(df, ["y", "y2"], params, parallelism=2)
+    for rows in (1000, 30):
+        monkeypatch.setattr(boosting, "BLOCK_ROWS", rows)
+        fits = fit_together(df, ["y", "y2"], params.n_trees, params.depth, params.rate, params.max_bins)
+        for label, model in single.items():
+            wanted = {tuple(r.features): r.prediction for r in model.transform(df).collect()}
+            assert fits[label].predict(x) == pytest.approx(np.array([wanted[tuple(v)] for v in x]))
+            # equally good splits can name different features
+            assert fits[label].importances(6) == pytest.approx(model.featureImportances.toArray(), abs=0.02)
+
+
+def test_jobs_do_not_grow_with_labels(spark):
+    df, _, _ = _design(spark)
+    labels = [f"y{i}" for i in range(12)]
+    df = df.select("features", *[(F.col("y") * i).alias(n) for i, n in enumerate(labels)])
+    jobs = []
+    for some in (labels[:1], labels):
+        spark.sparkContext.setJobGroup(f"{len(some)} labels", "")
+        fit_together(df, some, 3, 2, 0.1, 32)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{len(some)} labels")))
+    assert jobs[0] == jobs[1] > 0
+
+
 @pytest.fixture(scope="module")
 def small_spec():
     return replace(modelling.SCRIPT, params=BoostParams(n_trees=4, depth=2))
