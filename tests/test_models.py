@@ -90,6 +90,16 @@ def test_jobs_do_not_grow_with_labels(spark):
     assert jobs[0] == jobs[1] > 0
 
 
+def test_one_job_grows_all_trees_of_one_block(spark):
+    df, _, _ = _design(spark)
+    jobs = []
+    for n_trees in (2, 20):
+        spark.sparkContext.setJobGroup(f"{n_trees} trees", "")
+        assert len(fit_together(df, ["y"], n_trees, 3, 0.1, 32)["y"].trees) == n_trees
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n_trees} trees")))
+    assert jobs[0] == jobs[1] > 0
+
+
 @pytest.fixture(scope="module")
 def small_spec():
     return replace(modelling.SCRIPT, params=BoostParams(n_trees=4, depth=2))
